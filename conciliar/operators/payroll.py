@@ -34,30 +34,37 @@ def first_detail_line(pay_lines: DataFrame) -> DataFrame:
                          *[F.col(f"_first.{c}").alias(c) for c in ("fec_pago", *PROGRAM_FIELDS)])
 
 
-def build_pay_totals(typed: DataFrame, pay_lines: DataFrame, batches: DataFrame,
-                     committed_only: bool = True) -> DataFrame:
-    """One pay total per batch and employee.
-
-    The roster's first row of each id gives the amounts; the detail file's
-    first line of the same id gives the pay date and program fields.
-    key_quincena numbers the batch's rows in id order.  With
-    ``committed_only=False`` files attach to their latest ledger row whatever
-    its state, and a ``committed`` flag is kept.
+def pay_amounts(typed: DataFrame, batches: DataFrame, committed_only: bool = True) -> DataFrame:
+    """Net pay per batch and employee from the roster's first row of each id.
+
+    This is all that reconciliation needs; the pay date and program fields of
+    the detail lines are added by ``build_pay_totals`` only where a job
+    reports them, so most plans never touch the detail lines.
     """
     files = attach_batch(typed.select("source_file", "row_no", "anio", "quincena", "nomina",
                                       "id_empleado", "percepciones", "deducciones", "liquido"),
                          batches, committed_only=committed_only)
-    firsts = first_row_per_id(files.drop("batch_fec_pago"),
-                              keys=("source_file", "ctrl_idx", "committed"))
+    return first_row_per_id(files.drop("batch_fec_pago"),
+                            keys=("source_file", "ctrl_idx", "committed"))
+
+
+def build_pay_totals(amounts: DataFrame, pay_lines: DataFrame, with_key: bool = True) -> DataFrame:
+    """One pay total per batch and employee, as stored.
+
+    The detail file's first line of each id gives the pay date and program
+    fields; key_quincena numbers the batch's rows in id order.
+    """
     detail = first_detail_line(pay_lines)
-    totals = firsts.join(detail, ["anio", "quincena", "nomina", "id_empleado"], "left")
-    totals = number_rows(totals, ["id_empleado"], ["ctrl_idx"], name="key_quincena")
-    extra = ["committed"] if not committed_only else []
+    totals = amounts.join(detail, ["anio", "quincena", "nomina", "id_empleado"], "left")
+    if with_key:
+        totals = number_rows(totals, ["id_empleado"], ["ctrl_idx"], name="key_quincena")
+    else:
+        totals = totals.withColumn("key_quincena", F.lit(None).cast("bigint"))
     return totals.select(
         "ctrl_idx", "key_quincena", "anio", "quincena", "id_empleado", "percepciones",
         "deducciones", "liquido", "fec_pago", *PROGRAM_FIELDS,
         F.lit(False).alias("pago_trf"), F.lit(None).cast("string").alias("referencia"),
-        "nomina", *extra)
+        "nomina", "committed")
 
 
 def committed_pay_rows(totals_any_state: DataFrame, batches: DataFrame, anio=2024,

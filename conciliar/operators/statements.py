@@ -3,7 +3,6 @@ movements are new."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,35 +107,32 @@ def new_movements(movements: DataFrame) -> DataFrame:
     when history holds its number with a value date inside this file's
     minimum-to-maximum value dates.  Repeats inside one file all stay.
 
-    The decision depends only on (movement number, file), so rows are first
-    reduced to one row per number and file holding its distinct value dates
-    (a number repeated many times collapses here, before any shuffle of
-    rows); only that compact table is walked in file order per number, in
-    Arrow batches.  The decisions are then joined back to the rows.
+    Whether a row is kept depends only on (movement number, file), so rows are
+    first reduced to one entry per number and file with its distinct value
+    dates (repeats collapse map-side, before any shuffle of rows).  Each
+    number's entries are then walked in file order by a higher-order
+    ``aggregate`` that carries the value dates of the files kept so far; this
+    runs in the JVM, with no Python.  The decisions are joined back to the rows.
     """
-    def keep_per_movement(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Files of one movement number in order; a file is kept unless an earlier
-        # kept file holds the number with a value date inside this file's window.
-        pdf = pdf.sort_values("source_file")
-        kept_dates: list = []
-        keep = []
-        for lo, hi, dates in zip(pdf["lo"], pdf["hi"], pdf["dates"]):
-            clash = lo is not None and not pd.isna(lo) and any(lo <= d <= hi for d in kept_dates)
-            keep.append(not clash)
-            if not clash and dates is not None:
-                kept_dates.extend(d for d in dates if d is not None)
-        return pd.DataFrame({"movto": pdf["movto"].values,
-                             "source_file": pdf["source_file"].values, "keep": keep})
-
     windows = movements.groupBy("source_file").agg(
         F.min("fecha_val").alias("lo"), F.max("fecha_val").alias("hi"))
     per_file = (movements.filter(F.col("movto").isNotNull())
                 .groupBy("movto", "source_file")
                 .agg(F.collect_set("fecha_val").alias("dates")))
     compact = per_file.join(windows, "source_file", "left")
-    decisions = compact.groupBy("movto").applyInPandas(
-        keep_per_movement, schema="movto bigint, source_file string, keep boolean")
-    kept_keys = decisions.filter(F.col("keep")).select("movto", "source_file")
+    walked = compact.groupBy("movto").agg(F.array_sort(F.collect_list(
+        F.struct("source_file", "lo", "hi", "dates"))).alias("files"))
+    start = F.struct(F.array().cast("array<date>").alias("kept"),
+                     F.array().cast("array<string>").alias("keepers"))
+
+    def step(acc, f):
+        clash = F.exists(acc["kept"], lambda d: (d >= f["lo"]) & (d <= f["hi"]))
+        return F.when(F.coalesce(clash, F.lit(False)), acc).otherwise(F.struct(
+            F.concat(acc["kept"], f["dates"]).alias("kept"),
+            F.concat(acc["keepers"], F.array(f["source_file"])).alias("keepers")))
+
+    kept_keys = walked.select("movto", F.explode(
+        F.aggregate("files", start, step)["keepers"]).alias("source_file"))
     with_number = movements.filter(F.col("movto").isNotNull()).join(
         kept_keys, ["movto", "source_file"], "left_semi")
     return with_number.unionByName(movements.filter(F.col("movto").isNull()))

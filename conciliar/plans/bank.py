@@ -64,19 +64,19 @@ def latest_transfer_control(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mark_transferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Committed regular and contractor pay rows flagged as paid by transfer."""
     p = Payroll(spark, tables_dir)
-    return trf.mark_transferred(p.totals, p.fees, p.split)
+    return trf.mark_transferred(p.amounts, p.fees, p.split)
 
 
 def payment_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Committed regular pay rows whose net pay transfers do not match exactly."""
     p = Payroll(spark, tables_dir)
-    return trf.payment_differences(p.totals, p.clean_transfers)
+    return trf.payment_differences(p.amounts, p.clean_transfers)
 
 
 def payees_without_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Committed regular pay rows with no transfer of the same id and period."""
     p = Payroll(spark, tables_dir)
-    return trf.payees_without_transfer(p.totals, p.clean_transfers)
+    return trf.payees_without_transfer(p.amounts, p.clean_transfers)
 
 
 def distinct_payees_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

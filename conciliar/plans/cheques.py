@@ -68,7 +68,7 @@ def cheques_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = committed_batches(p.t.payroll_batches).filter(
         F.col("nombre_nomina") == REGULAR).select("ctrl_idx", "anio", "quincena")
     no_bank = p.without_bank.groupBy("ctrl_idx").agg(F.count(F.lit(1)).alias("n_without_bank"))
-    no_trf = trf.payees_without_transfer(p.totals, p.clean_transfers).groupBy("ctrl_idx").agg(
+    no_trf = trf.payees_without_transfer(p.amounts, p.clean_transfers).groupBy("ctrl_idx").agg(
         F.count(F.lit(1)).alias("n_without_transfer"))
     out = batches.join(no_bank, "ctrl_idx", "left").join(no_trf, "ctrl_idx", "left")
     return out.select("ctrl_idx", "anio", "quincena",

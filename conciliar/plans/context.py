@@ -40,14 +40,25 @@ class Payroll:
     def assignment(self) -> DataFrame:
         return ros.assignments(self.t.staff, self.hires)
 
+    @cached_property
+    def amounts(self) -> DataFrame:
+        """Net pay per committed batch and employee (no detail lines needed)."""
+        return pay.pay_amounts(self.typed, self.t.payroll_batches)
+
     @cached_property
     def totals(self) -> DataFrame:
-        return pay.build_pay_totals(self.typed, self.t.pay_lines, self.t.payroll_batches)
+        """Stored pay totals: amounts, pay date, program fields and pay key."""
+        return pay.build_pay_totals(self.amounts, self.t.pay_lines)
+
+    @cached_property
+    def totals_dated(self) -> DataFrame:
+        """Pay totals with pay date and program fields, without the pay key."""
+        return pay.build_pay_totals(self.amounts, self.t.pay_lines, with_key=False)
 
     @cached_property
     def totals_any_state(self) -> DataFrame:
-        return pay.build_pay_totals(self.typed, self.t.pay_lines, self.t.payroll_batches,
-                                    committed_only=False)
+        amounts = pay.pay_amounts(self.typed, self.t.payroll_batches, committed_only=False)
+        return pay.build_pay_totals(amounts, self.t.pay_lines, with_key=False)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -59,7 +70,7 @@ class Payroll:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return rec.labelled_pay(self.totals, self.assignment, self.t.pay_groups)
+        return rec.labelled_pay(self.amounts, self.assignment, self.t.pay_groups)
 
     # transfers
     @cached_property
@@ -90,7 +101,7 @@ class Payroll:
 
     @cached_property
     def without_bank(self) -> DataFrame:
-        return chq.payees_without_bank(self.totals, self.assignment)
+        return chq.payees_without_bank(self.amounts, self.assignment)
 
     def issued(self, start: int = 1000, today=None) -> DataFrame:
         import datetime
@@ -99,7 +110,7 @@ class Payroll:
     # reconciliation
     @cached_property
     def funding(self) -> DataFrame:
-        return rec.funding_totals(self.totals, self.assignment, self.t.pay_groups, self.fees,
+        return rec.funding_totals(self.amounts, self.assignment, self.t.pay_groups, self.fees,
                                   self.t.payroll_batches)
 
     @cached_property

@@ -98,7 +98,7 @@ def pay_date_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detail_vs_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster earnings and deductions against the sums of their detail lines."""
     p = Payroll(spark, tables_dir)
-    return pay.detail_vs_totals(p.totals, p.lines)
+    return pay.detail_vs_totals(p.amounts, p.lines)
 
 
 def new_hires(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def payroll_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per committed batch with files: stored totals, net pay and detail line counts."""
     p = Payroll(spark, tables_dir)
     zero = F.lit(0).cast("decimal(18,2)")
-    emp = p.totals.groupBy("ctrl_idx").agg(F.count(F.lit(1)).alias("n_totals"),
+    emp = p.amounts.groupBy("ctrl_idx").agg(F.count(F.lit(1)).alias("n_totals"),
                                            F.sum("liquido").alias("liquido_total"))
     fees = p.fees.groupBy("ctrl_idx").agg(F.count(F.lit(1)).alias("n_totals"),
                                           F.sum("liquido").alias("liquido_total"))

@@ -100,7 +100,7 @@ def long_statement_movements(statement_lines: DataFrame) -> DataFrame:
         F.coalesce("nombre_benef", F.lit("")).alias("nombre_benef"))
 
 
-def new_movements(movements: DataFrame) -> DataFrame:
+def new_movements(movements: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Movements not already stored, files taken in source_file order.
 
     History is the movements kept from earlier files; a movement is dropped
@@ -113,6 +113,10 @@ def new_movements(movements: DataFrame) -> DataFrame:
     number's entries are then walked in file order by a higher-order
     ``aggregate`` that carries the value dates of the files kept so far; this
     runs in the JVM, with no Python.  The decisions are joined back to the rows.
+
+    ``history`` (movto, fecha_val) holds movements stored by earlier runs; its
+    files all precede the files of ``movements``.  Only the numbers present in
+    ``movements`` are looked up, so an incremental load reads little history.
     """
     windows = movements.groupBy("source_file").agg(
         F.min("fecha_val").alias("lo"), F.max("fecha_val").alias("hi"))
@@ -122,8 +126,15 @@ def new_movements(movements: DataFrame) -> DataFrame:
     compact = per_file.join(windows, "source_file", "left")
     walked = compact.groupBy("movto").agg(F.array_sort(F.collect_list(
         F.struct("source_file", "lo", "hi", "dates"))).alias("files"))
-    start = F.struct(F.array().cast("array<date>").alias("kept"),
-                     F.array().cast("array<string>").alias("keepers"))
+    if history is not None:
+        prior = (history.filter(F.col("movto").isNotNull() & F.col("fecha_val").isNotNull())
+                 .join(walked.select("movto"), "movto", "left_semi")
+                 .groupBy("movto").agg(F.collect_set("fecha_val").alias("_prior")))
+        walked = walked.join(prior, "movto", "left")
+        prior_dates = F.coalesce(F.col("_prior"), F.array().cast("array<date>"))
+    else:
+        prior_dates = F.array().cast("array<date>")
+    start = F.struct(prior_dates.alias("kept"), F.array().cast("array<string>").alias("keepers"))
 
     def step(acc, f):
         clash = F.exists(acc["kept"], lambda d: (d >= f["lo"]) & (d <= f["hi"]))

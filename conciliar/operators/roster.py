@@ -66,13 +66,17 @@ def active_master_ids(staff: DataFrame) -> DataFrame:
     return staff.filter(F.col("activo")).select("id_empleado")
 
 
-def new_hires(typed: DataFrame, staff: DataFrame, batches: DataFrame) -> DataFrame:
+def new_hires(typed: DataFrame, staff: DataFrame, batches: DataFrame,
+              fields: tuple | None = None) -> DataFrame:
     """Employees first seen in a committed regular roster and not active in the master.
 
     Taken at their first appearance (lowest year, period, then row); every
     typed roster field is kept, ready to append to the master.  Former staff
-    recorded as inactive appear too.
+    recorded as inactive appear too.  ``fields`` narrows the carried columns
+    (the scan then reads only those).
     """
+    if fields is not None:
+        typed = typed.select(*FILE_COLUMNS, "id_empleado", *fields)
     regular = attach_batch(typed.filter(F.col("nomina") == REGULAR), batches)
     regular = regular.drop("ctrl_idx", "batch_fec_pago", "committed")
     candidates = regular.filter(F.col("id_empleado").isNotNull()).join(
@@ -80,10 +84,10 @@ def new_hires(typed: DataFrame, staff: DataFrame, batches: DataFrame) -> DataFra
     return first_row_per_id(candidates, keys=(), order=("anio", "quincena", "row_no", "source_file"))
 
 
-def assignments(staff: DataFrame, hires: DataFrame) -> DataFrame:
+def assignments(staff: DataFrame, hires: DataFrame, fields=ASSIGNMENT_FIELDS) -> DataFrame:
     """Each employee's assignment: the master row, or the new-hire row for ids
     not in the master."""
-    cols = ["id_empleado", *ASSIGNMENT_FIELDS]
+    cols = ["id_empleado", *fields]
     from_hires = hires.select(*cols).join(staff.select("id_empleado"), "id_empleado", "left_anti")
     return staff.select(*cols).unionByName(from_hires)
 

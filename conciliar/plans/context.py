@@ -38,7 +38,11 @@ class Payroll:
 
     @cached_property
     def assignment(self) -> DataFrame:
-        return ros.assignments(self.t.staff, self.hires)
+        """Group and bank of every employee (the only assignment fields the
+        reconciliation reads), so the roster scan stays narrow."""
+        fields = ("id_universo", "id_banco")
+        hires = ros.new_hires(self.typed, self.t.staff, self.t.payroll_batches, fields)
+        return ros.assignments(self.t.staff, hires, fields)
 
     @cached_property
     def amounts(self) -> DataFrame:

@@ -31,6 +31,24 @@ WHERE regexp_full_match(trim(id_empleado, ' \t\r\n'), '[+-]?[0-9]+')
 GROUP BY ALL HAVING count(*) > 1
 """
 
+CONCEPT_CHECK_SQL = """
+SELECT DISTINCT source_file, side, id_concepto, codigoerror FROM (
+  SELECT source_file, 'earning' AS side, id_concepto, 708 AS codigoerror FROM pay_lines
+  UNION ALL
+  SELECT source_file, 'deduction', id_concepto1, 709 FROM pay_lines)
+WHERE id_concepto IS NOT NULL
+  AND id_concepto NOT IN (SELECT id_concepto FROM concept_catalog)
+"""
+
+REHIRE_CHECK_SQL = """
+SELECT DISTINCT r.source_file, s.id_empleado, s.fecha_baja, 704 AS codigoerror
+FROM roster_rows r JOIN staff s
+  ON s.id_empleado = CASE WHEN regexp_full_match(trim(r.id_empleado, ' ' || chr(9) || chr(13) || chr(10)),
+                                                 '[+-]?[0-9]+')
+                          THEN TRY_CAST(trim(r.id_empleado, ' ' || chr(9) || chr(13) || chr(10)) AS BIGINT) END
+WHERE r.nomina IN ('Compuesta', 'Extraordinarios') AND NOT s.activo
+"""
+
 ACTIVE_STAFF_ON_DATE_SQL = """
 SELECT id_empleado, activo, fecha_baja FROM staff
 WHERE activo OR (fecha_baja IS NOT NULL AND fecha_baja >= DATE '2024-06-30')

@@ -31,6 +31,34 @@ SELECT source_file,
 FROM s GROUP BY source_file
 """
 
+SHORT_STATEMENT_MOVEMENTS_SQL = """
+WITH s AS (
+  SELECT source_file, row_no, numero_cuenta,
+         CASE WHEN regexp_full_match(trim(fecha_operacion), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+              THEN TRY_STRPTIME(trim(fecha_operacion), '%d/%m/%Y')::DATE END AS fecha_op,
+         CASE WHEN regexp_full_match(trim(fecha_aplicacion), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+              THEN TRY_STRPTIME(trim(fecha_aplicacion), '%d/%m/%Y')::DATE END AS fecha_val,
+         movimiento AS movto, concepto, trim(concepto, ' ' || chr(9) || chr(13) || chr(10)) AS t,
+         round(CAST(CAST(importe AS VARCHAR) AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS imp,
+         round(CAST(CAST(saldo AS VARCHAR) AS DECIMAL(38,10)), 2)::DECIMAL(18,2) AS saldo
+  FROM statement_rows)
+SELECT source_file, row_no, numero_cuenta, fecha_op, fecha_val, movto, concepto,
+       CASE WHEN imp < 0 THEN -imp ELSE 0 END::DECIMAL(18,2) AS cargo,
+       CASE WHEN imp >= 0 THEN imp ELSE 0 END::DECIMAL(18,2) AS abono, saldo,
+       CASE WHEN contains(t, 'ABONO LIQUIDACION') THEN '880'
+            WHEN contains(t, ':') AND imp < 0 AND contains(t, 'Camara') THEN '875'
+            WHEN contains(t, ':') AND imp < 0 AND contains(t, 'Propio') THEN '439'
+            WHEN contains(t, ':') AND imp >= 0 AND contains(t, 'Devolucion') THEN '874'
+            WHEN contains(t, ':') AND imp >= 0 AND contains(t, 'Propio') THEN '438'
+            ELSE '' END AS codigo,
+       CASE WHEN t IS NULL THEN NULL
+            WHEN NOT contains(t, ':') THEN 0
+            WHEN regexp_full_match(trim(substr(t, strpos(t, ':') + 1), ' ' || chr(9) || chr(13) || chr(10)), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(substr(t, strpos(t, ':') + 1), ' ' || chr(9) || chr(13) || chr(10)) AS BIGINT)
+       END AS cheque
+FROM s WHERE fecha_op IS NOT NULL
+"""
+
 
 def transfer_rows_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transfer rows of well-formed files with an account, amounts and notes defaulted."""

@@ -27,6 +27,14 @@ WHERE idx IS NOT NULL AND fec_cheque IS NOT NULL AND nombre IS NOT NULL
   AND NOT regexp_matches(nombre, '(?i)(J.U.D.|JEFE)')
 """
 
+NEW_CHEQUES_SQL = """
+WITH c AS (""" + CHEQUE_REGISTER_CLEAN_SQL + """)
+SELECT * FROM c
+WHERE fec_cheque IS NOT NULL AND source_file = (
+  SELECT min(source_file) FROM c AS e
+  WHERE e.fec_cheque = c.fec_cheque AND e.num_cheque IS NOT DISTINCT FROM c.num_cheque)
+"""
+
 
 def cheque_register_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register rows without signature or incomplete rows, typed."""

@@ -46,13 +46,12 @@ def classify_movement(concepto, cargo, abono) -> Column:
 
 
 def cheque_number(concepto) -> Column:
-    """Cheque number in a movement text: 0 without a colon, else the trimmed
-    text after the first colon as an integer (null when it is not one)."""
+    """Cheque number in a movement text: 0 without a colon or without a text, else the
+    trimmed text after the first colon as an integer (null when it is not one)."""
     text = trim_blanks(_col(concepto))
     pos = F.instr(text, ":")
     after = text.substr(pos + F.lit(1), F.lit(1 << 30))
-    return (F.when(text.isNull(), F.lit(None).cast("bigint"))
-            .when(pos == 0, F.lit(0).cast("bigint"))
+    return (F.when(text.isNull() | (pos == 0), F.lit(0).cast("bigint"))
             .otherwise(lenient_long(after)))
 
 

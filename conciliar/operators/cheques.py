@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conciliar.functions import lenient_date, money, trim_blanks
 from conciliar.functions.codes import CASHED_CODES, REGULAR, RETURNED_CODES
 from conciliar.functions.dates import CHEQUE_DATES
-from conciliar.operators.numbering import number_rows
+from conciliar.operators.numbering import number_rows, range_of
 
 ERR_BAD_CHEQUE_DATE = 726
 
@@ -135,7 +135,8 @@ def payees_without_bank(totals: DataFrame, assignment: DataFrame) -> DataFrame:
 
 def issue_cheques(payees: DataFrame, start: int, today) -> DataFrame:
     """Consecutive cheque numbers from ``start`` in (ctrl_idx, id_empleado) order."""
-    numbered = number_rows(payees, ["ctrl_idx", "id_empleado"], name="num_cheque", start=start)
+    numbered = number_rows(payees, ["ctrl_idx", "id_empleado"], name="num_cheque", start=start,
+                           slices=[F.col("ctrl_idx"), range_of("id_empleado")])
     return numbered.select(
         "num_cheque", "ctrl_idx", "id_empleado", F.col("num_cheque").alias("num_poliza"),
         F.lit(0).cast("bigint").alias("id_honorarios"), F.col("liquido").alias("monto"),

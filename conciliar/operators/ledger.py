@@ -98,6 +98,7 @@ def admit_batches(requests: DataFrame, batches: DataFrame, periods: DataFrame) -
     highest = batches.agg(F.max("ctrl_idx")).first()[0] or 0
     admitted = checked.filter(F.col("codigoerror") == 0).withColumn("_rank", type_rank("nomina"))
     numbered = number_rows(admitted, ["anio", "quincena", "_rank"], name="ctrl_idx",
+                           slices=[F.col("anio"), F.col("quincena")],
                            start=highest + 1)
     numbered = numbered.select("anio", "quincena", "nomina", "ctrl_idx")
     return (checked.join(numbered, ["anio", "quincena", "nomina"], "left")

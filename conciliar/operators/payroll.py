@@ -9,7 +9,7 @@ from conciliar.functions import clean_text, lenient_date, money, sum_money, trim
 from conciliar.functions.codes import OFFCYCLE
 from conciliar.functions.dates import DETAIL_DATES
 from conciliar.operators.ledger import attach_batch, committed_batches
-from conciliar.operators.numbering import number_rows
+from conciliar.operators.numbering import number_rows, range_of
 from conciliar.operators.roster import first_row_per_id
 from conciliar.schemas import PROGRAM_FIELDS
 
@@ -57,7 +57,8 @@ def build_pay_totals(amounts: DataFrame, pay_lines: DataFrame, with_key: bool =
     detail = first_detail_line(pay_lines)
     totals = amounts.join(detail, ["anio", "quincena", "nomina", "id_empleado"], "left")
     if with_key:
-        totals = number_rows(totals, ["id_empleado"], ["ctrl_idx"], name="key_quincena")
+        totals = number_rows(totals, ["id_empleado"], ["ctrl_idx"],
+                             slices=[range_of("id_empleado")], name="key_quincena")
     else:
         totals = totals.withColumn("key_quincena", F.lit(None).cast("bigint"))
     return totals.select(

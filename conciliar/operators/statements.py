@@ -10,7 +10,7 @@ from conciliar.functions import (cheque_number, classify_movement, lenient_date,
                                  lenient_money, money, text_after_tag, trim_blanks)
 from conciliar.functions.codes import PAYEE_DETAIL_CODES
 from conciliar.functions.dates import ISO_DATES, STATEMENT_DATES
-from conciliar.operators.numbering import forward_fill
+from conciliar.operators.numbering import forward_fill, range_of
 from conciliar.schemas import LONG_STATEMENT_FIELDS, MOVEMENT_COLUMNS
 
 ERR_NOTHING_NEW = 722
@@ -60,7 +60,8 @@ def long_statement_movements(statement_lines: DataFrame) -> DataFrame:
     opening = lenient_date(fields["fecha_op"], ISO_DATES)
     lines = text.withColumn("_fecha_op", opening).withColumn(
         "_opens", F.when(F.col("_fecha_op").isNotNull(), F.col("line_no")))
-    lines = forward_fill(lines, ["source_file"], ["line_no"], "_opens", "_movement")
+    lines = forward_fill(lines, ["source_file"], ["line_no"], "_opens", "_movement",
+                         slices=[range_of("line_no")])
 
     def amount(c):
         return F.coalesce(lenient_money(F.when(c != "", c), allow_commas=True),

@@ -72,7 +72,7 @@ def _file_facts(transfer_rows: DataFrame, staff: DataFrame, batches: DataFrame)
         F.coalesce("monto_no_emp", zero).alias("monto_no_emp"),
         (~F.col("n_cols").isin(*TRANSFER_WIDTHS)).alias("bad_width"),
         F.col("_payroll").isNull().alias("no_payroll"),
-        (F.col("total_empleados") > F.col("_active")).alias("too_many"))
+        (F.coalesce("total_empleados", F.lit(0)) > F.col("_active")).alias("too_many"))
 
 
 def transfer_load_check(transfer_rows: DataFrame, staff: DataFrame, batches: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def decide_transfer_files(transfer_rows: DataFrame, staff: DataFrame,
     file is always decided, so the rounds end; in practice after two or three.
     """
     facts = _file_facts(transfer_rows, staff, batches)
-    facts = number_rows(facts, ["anio", "quincena", "source_file"], name="_pos")
+    facts = number_rows(facts, ["anio", "quincena", "source_file"], name="_pos",
+                        slices=[F.col("anio"), F.col("quincena")])
     eligible = ~(F.col("bad_width") | F.col("no_payroll") | F.col("too_many"))
     # state: 1 accepted, 0 rejected, null undecided (only eligible files start undecided).
     state = facts.withColumn("_state", F.when(eligible, F.lit(None)).otherwise(F.lit(0)))

@@ -51,8 +51,7 @@ SELECT source_file, row_no, numero_cuenta, fecha_op, fecha_val, movto, concepto,
             WHEN contains(t, ':') AND imp >= 0 AND contains(t, 'Devolucion') THEN '874'
             WHEN contains(t, ':') AND imp >= 0 AND contains(t, 'Propio') THEN '438'
             ELSE '' END AS codigo,
-       CASE WHEN t IS NULL THEN NULL
-            WHEN NOT contains(t, ':') THEN 0
+       CASE WHEN t IS NULL OR NOT contains(t, ':') THEN 0
             WHEN regexp_full_match(trim(substr(t, strpos(t, ':') + 1), ' ' || chr(9) || chr(13) || chr(10)), '[+-]?[0-9]+')
             THEN TRY_CAST(trim(substr(t, strpos(t, ':') + 1), ' ' || chr(9) || chr(13) || chr(10)) AS BIGINT)
        END AS cheque

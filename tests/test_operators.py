@@ -7,30 +7,35 @@ from pyspark.sql import functions as F
 from conciliar.operators import cheques as chq
 from conciliar.operators import reconcile as rec
 from conciliar.operators import reports as rep
+from conciliar.functions import cheque_number
 from conciliar.operators import statements as stm
 from conciliar.operators import transfers as trf
-from conciliar.operators.numbering import forward_fill, number_rows
+from conciliar.operators.numbering import forward_fill, number_rows, range_of
 
 D = datetime.date
 
 
-def test_number_rows_spreads_and_matches_row_number(spark):
-    from pyspark.sql import Window
-    df = spark.range(0, 3000).select((F.col("id") % 2).alias("g"), "id")
-    got = number_rows(df, ["id"], ["g"], name="n", start=5)
-    ref = df.withColumn("m", F.row_number().over(Window.partitionBy("g").orderBy("id")) + 4)
-    assert got.join(ref, ["g", "id"]).filter("n != m").count() == 0
-    assert got.count() == 3000
+def test_number_rows_is_whole_over_many_partitions(spark):
+    df = spark.range(0, 2_000_000, numPartitions=16).select((F.col("id") % 2).alias("g"), "id")
+    df = df.repartition(16)
+    got = number_rows(df, ["id"], ["g"], slices=[range_of("id")], name="n", start=5)
+    wrong = (F.col("n") != F.floor(F.col("id") / 2) + 5).cast("int")
+    assert got.agg(F.count("*"), F.sum(wrong), F.countDistinct("g", "n")).first() == (2_000_000, 0, 2_000_000)
 
 
-def test_forward_fill_matches_window(spark):
-    from pyspark.sql import Window
-    df = spark.range(0, 2000).select(F.lit(1).alias("g"), "id",
-                                     F.when(F.col("id") % 333 == 5, F.col("id")).alias("v"))
-    got = forward_fill(df, ["g"], ["id"], "v", "f")
-    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    ref = df.withColumn("h", F.last("v", True).over(w))
-    assert got.join(ref, ["g", "id"]).filter("not (f <=> h)").count() == 0
+def test_forward_fill_is_whole_over_many_partitions(spark):
+    step = 150_001  # longer than a slice, so values are carried across empty slices
+    df = spark.range(0, 1_000_000, numPartitions=16).select(
+        F.lit("f").alias("g"), "id", F.when(F.col("id") % step == 5, F.col("id")).alias("v")).repartition(16)
+    got = forward_fill(df, ["g"], ["id"], "v", "f", slices=[range_of("id")])
+    last = F.when(F.col("id") >= 5, F.col("id") - F.pmod(F.col("id") - 5, F.lit(step)))
+    assert got.count() == 1_000_000
+    assert got.filter(~F.col("f").eqNullSafe(last)).count() == 0
+
+
+def test_null_text_has_cheque_number_zero(spark):
+    df = spark.createDataFrame([(None,), ("DEPOSITO",), ("Cheque Propio: 12",)], "c string")
+    assert [r[0] for r in df.select(cheque_number("c")).collect()] == [0, 0, 12]
 
 
 def _movements(spark, rows):

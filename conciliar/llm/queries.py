@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conciliar.llm import (decontamination, line_duplicates, mixing, near_duplicates as near, repeated_passages,
-                           surrogates, toxicity, url_templates, vector_duplicates)
+from conciliar.llm import (decontamination, line_duplicates, mixing, near_duplicates as near, repeated_bytes,
+                           repeated_passages, surrogates, toxicity, url_templates, vector_duplicates)
 
 #: (host, path, verdict) of the sites' own rules.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -68,3 +68,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(toxicity.held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def byte_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that a 50-byte string of an earlier document covers."""
+    return repeated_bytes.drop_repeated_bytes(_read(spark, folder, "documents"), 50).drop("kept")

@@ -3,7 +3,7 @@
 Items that share a bucket may be similar.  Comparing all of them with each other
 grows with the square of the bucket, so each bucket is compared as a star:
 every item with one centre.  Buckets whose items then still belong to different
-groups are compared with further centres, four times as many in each round,
+groups are compared with further centres, sixteen times as many in each round,
 until every bucket is one group or all its pairs have been compared.  Nothing
 that a bucket offers is lost, and a bucket of copies costs one comparison each.
 """
@@ -82,7 +82,7 @@ def link_buckets(buckets: DataFrame, prepare: Callable[[DataFrame], Callable[[Da
             groups = components(found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         members = labelled.select("key", "node").join(
             chosen.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
-        centres *= 4
+        centres *= 16
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

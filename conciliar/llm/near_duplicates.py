@@ -25,7 +25,8 @@ from conciliar.llm.hashing import mix, pieces, shingle_sets
 from conciliar.llm.linking import link_buckets, similar_pairs
 from conciliar.llm.storage import stored
 
-BANDS, ROWS = 32, 4
+#: Texts of similarity 0.8 share a bucket with probability 1 - (1 - 0.8**6)**28 = 0.9998, of 0.5 with 0.36.
+BANDS, ROWS = 28, 6
 
 
 def densified_bins(shingles: np.ndarray, bins: int) -> np.ndarray:
@@ -49,7 +50,8 @@ def densified_bins(shingles: np.ndarray, bins: int) -> np.ndarray:
 
 def band_keys(shingles: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
     """One 64-bit bucket key per band; documents of similarity s share one with 1-(1-s^rows)^bands."""
-    signature = densified_bins(shingles, bands * rows).reshape(bands, rows)
+    bins = 1 << (bands * rows - 1).bit_length()
+    signature = densified_bins(shingles, bins)[:bands * rows].reshape(bands, rows)
     key = np.arange(1, bands + 1, dtype=np.uint64)
     for column in signature.T:
         key = mix(key * np.uint64(7) + column)

@@ -18,11 +18,13 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conciliar.llm.hashing import pieces, words_of
+from conciliar.llm.storage import stored
 
 #: Letters that each character may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -30,6 +32,9 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: Costs of reading a character as another, leaving out a look-alike or another symbol, and ending a repetition.
 SUBSTITUTED, DROPPED, SEPARATED, COLLAPSED = 1.5, 6.0, 0.5, 0.3
 
+#: A toxic word: share of toxic documents among those that have it, and log odds against chance.
+LEAST_PURITY, LEAST_TIE = 0.65, 6.0
+
 _CODE = np.zeros(256, np.int64)             # 0: between words, 1-26: letters, 27: a letter beyond ASCII
 _CODE[97:123] = np.arange(1, 27)
 _CODE[128:] = 27
@@ -145,7 +150,7 @@ def _training_words(letters: np.ndarray):
                 new = np.ones(len(of), bool)
                 new[1:] = (of[1:] != of[:-1]) | (words[1:] != words[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(words[new].view(np.int64)),
-                                                  batch.column(0).take(pa.array(of[new] + start))], ["word", "toxic"])
+                                                  batch.column(0).take(pa.array(of[new] + start))], ["word", "row"])
     return run
 
 
@@ -153,29 +158,55 @@ def fit(docs: DataFrame, labelled: DataFrame, most_rows: int = 40_000, most_word
     """Learn from ``labelled`` (doc_id, toxic) and all texts of ``docs``.
 
     The language model counts every text.  Word weights come from at most
-    ``most_rows`` labelled documents, chosen by a hash of their id; the
-    ``most_words`` words most tied to toxic documents are kept.
+    ``most_rows`` labelled documents, chosen by a hash of their id, and from the
+    ``most_words`` words found in most toxic ones.
     """
     letters = character_model(docs)
     chosen = (labelled.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).cache())
     n, bad = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     base = (bad + 1) / (n + 2)
-    seen = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-            .mapInArrow(_training_words(letters), "word long, toxic int").groupBy("word")
-            .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
-    share = (F.col("bad") + 2 * base) / (F.col("n") + 2)
-    # How unlikely it is that so many toxic documents share the word by chance.
-    tie = F.col("bad") * F.log(share / base) + (F.col("n") - F.col("bad")) * F.log((1 - share) / (1 - base))
-    kept = (seen.select("word", share.alias("share"), tie.alias("tie")).where((F.col("share") >= 0.65) & (F.col("tie") >= 5))
-            .orderBy(F.desc("tie"), "word").limit(most_words).collect())
+    used = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                  .select(F.struct("doc_id", "toxic").alias("row"), "text")
+                  .mapInArrow(_training_words(letters), "word long, row struct<doc_id:long,toxic:int>")
+                  .select("word", "row.*"), "training-words")
     chosen.unpersist()
-    words = np.array([r.word for r in kept], np.int64).view(np.uint64)
+    share = (F.col("bad") + 2 * base) / (F.col("n") + 2)
+    seen = used.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where(share >= LEAST_PURITY)
+    likely = seen.orderBy(F.desc("bad"), "word").limit(most_words)
+    rows = used.where("toxic = 1").join(likely, "word").select("doc_id", "word", "bad", "n").toPandas()
+    words, odds = _explaining_words(rows, base)
     order = np.argsort(words)
-    odds = np.array([math.log(r.share / (1 - r.share)) for r in kept])[order]
+    odds = odds[order]
     return Model(letters, words[order], odds, float(base))
 
 
+def _explaining_words(rows: pd.DataFrame, base: float) -> tuple[np.ndarray, np.ndarray]:
+    """Words that explain the toxic documents, and their odds.
+
+    ``rows`` has the candidates (doc_id, word, bad, n) of toxic documents.  The word most
+    tied to documents that no earlier word explains is taken, again and again.  So
+    words that merely stand beside a toxic one, as in copies of one text, are not
+    held against other texts.
+    """
+    doc, word = (pd.factorize(rows[c])[0] for c in ("doc_id", "word"))
+    each = rows.drop_duplicates("word")
+    clean = (each.n - each.bad).to_numpy(float)
+    open_rows, taken, odds = np.ones(len(rows), bool), [], []
+    while open_rows.any():
+        bad = np.bincount(word[open_rows], minlength=len(each))
+        share = (bad + 2 * base) / (bad + clean + 2)
+        tie = bad * np.log(share / base) + clean * np.log((1 - share) / (1 - base))
+        tie[(share < LEAST_PURITY) | (tie < LEAST_TIE)] = 0
+        best = int(tie.argmax())
+        if tie[best] <= 0:
+            break
+        taken.append(best)
+        odds.append(math.log(share[best] / (1 - share[best])))
+        open_rows &= ~np.isin(doc, doc[word == best])
+    return each.word.to_numpy(np.int64)[taken].view(np.uint64), np.array(odds)
+
+
 def _scores(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = _reader(model.letters)

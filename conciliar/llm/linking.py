@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from conciliar.llm.storage import stored
 from conciliar.session import cut_lineage
 
+#: Nodes, 8 bytes each, whose list may be broadcast.
+BROADCAST_NODES = 500_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); component is the smallest node reachable.
@@ -86,7 +89,15 @@ def link_buckets(buckets: DataFrame, prepare: Callable[[DataFrame], Callable[[Da
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with 100 * |common| >= percent * |all| over ``sets`` (node, shingles)."""
+    """The pairs (a, b) with 100 * |common| >= percent * |all| over ``sets`` (node, shingles).
+
+    Sets that no pair needs are left out before the joins; where the needed nodes
+    are few, their list is broadcast, so the other sets aren't even shuffled.
+    """
+    pairs = cut_lineage(pairs)
+    wanted = cut_lineage(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    if wanted.count() <= BROADCAST_NODES:
+        sets = sets.join(F.broadcast(wanted), "node", "left_semi")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))

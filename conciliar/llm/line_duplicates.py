@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conciliar.llm.hashing import mix, pieces
-from conciliar.llm.linking import link_buckets, similar_pairs
+from conciliar.llm.linking import comparison, link_buckets
 from conciliar.llm.storage import stored
 
 #: Bytes in a shingle: as many as fit a 64-bit integer, so distinct shingles never collide.
@@ -75,13 +75,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))], ["node", "keys"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, lines in pieces(batch.column(1)):
-            shingles, number = _line_shingles(lines)
-            sets = [np.unique(x).view(np.int64) for x in np.split(shingles, np.cumsum(number)[:-1])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, len(lines)), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+def line_sets(lines: list[bytes]) -> list[np.ndarray]:
+    """Each line's sorted distinct shingles."""
+    shingles, number = _line_shingles(lines)
+    return [np.unique(x) for x in np.split(shingles, np.cumsum(number)[:-1])]
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -90,12 +87,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
              .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line")))
     signed = stored(lines.select("node", "line").mapInArrow(_signatures, "node long, keys array<long>"), "line-signatures")
 
-    def prepare(nodes: DataFrame):
-        texts = lines.select("node", "line").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("line"))
-        sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>"), "line-sets")
-        return lambda pairs: similar_pairs(pairs, sets, percent)
+    def texts(nodes: DataFrame) -> DataFrame:
+        return lines.select("node", "line").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("text"))
 
-    groups = link_buckets(signed.select(F.explode("keys").alias("key"), "node"), prepare)
+    groups = link_buckets(signed.select(F.explode("keys").alias("key"), "node"), comparison(texts, line_sets, percent))
     placed = stored(lines.select("doc_id", "line_no", "node").join(groups, "node", "left")
                     .select("doc_id", "line_no", F.coalesce("component", "node").alias("group")), "line-groups")
     first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

@@ -10,16 +10,20 @@ that a bucket offers is lost, and a bucket of copies costs one comparison each.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from conciliar.llm.hashing import mix, pieces
 from conciliar.llm.storage import stored
 from conciliar.session import cut_lineage
 
 #: Nodes, 8 bytes each, whose list may be broadcast.
 BROADCAST_NODES = 500_000
+SKETCH_BITS = 1024
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -30,8 +34,8 @@ def components(links: DataFrame) -> DataFrame:
     hangs directly on its root.  Only minima are gathered per node, so a node
     with very many links is no single task's work.
     """
-    edges = cut_lineage(_parents(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()))
+    links = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = cut_lineage(_parents(links))
     before = None
     while True:
         state = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
@@ -88,19 +92,65 @@ def link_buckets(buckets: DataFrame, prepare: Callable[[DataFrame], Callable[[Da
         centres *= 16
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) with 100 * |common| >= percent * |all| over ``sets`` (node, shingles).
+def comparison(texts: Callable[[DataFrame], DataFrame], sets: Callable[[list[bytes]], list[np.ndarray]],
+               percent: int) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
+    """The ``prepare`` of ``link_buckets`` for pairs with 100 * |common| >= percent * |all| shingles.
 
-    Sets that no pair needs are left out before the joins; where the needed nodes
-    are few, their list is broadcast, so the other sets aren't even shuffled.
+    ``texts`` gives (node, text), once each, for a frame of nodes; ``sets`` gives
+    each text's sorted distinct shingles.  A set's sketch holds, per hash value,
+    whether an even or odd number of shingles have it.  Two sets differ in at least
+    as many shingles as their sketches in bits, so sketches rule out most dissimilar
+    pairs for certain; only the texts of the others are brought together.
     """
-    pairs = cut_lineage(pairs)
-    wanted = cut_lineage(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-    if wanted.count() <= BROADCAST_NODES:
-        sets = sets.join(F.broadcast(wanted), "node", "left_semi")
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(right, "b").join(left, "a")
-            .select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), common.alias("common"))
-            .where(F.col("common") * 100 >= (F.col("m") + F.col("n") - F.col("common")) * percent).select("a", "b"))
+    def prepare(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        held = stored(texts(nodes).select("node", "text").mapInArrow(
+            _sketches(sets), "node long, text string, n long, sketch array<long>"), "compared-texts")
+
+        def confirm(pairs: DataFrame) -> DataFrame:
+            left = held.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("x"))
+            right = held.select(F.col("node").alias("b"), "n", F.col("sketch").alias("y"))
+            bits = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+            differing = F.greatest(bits, F.abs(F.col("m") - F.col("n")))
+            likely = cut_lineage(pairs.join(right, "b").join(left, "a")
+                                 .where(differing * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent))
+                                 .select("a", "b"))
+            wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+            needed = held.select("node", "text")
+            if likely.count() * 2 <= BROADCAST_NODES:
+                needed = needed.join(F.broadcast(wanted), "node", "left_semi")
+            return (likely.join(needed.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
+                    .join(needed.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
+                    .select("a", "b", "x", "y").mapInArrow(_similar(sets, percent), "a long, b long"))
+        return confirm
+    return prepare
+
+
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """SKETCH_BITS bits, each the parity of the number of distinct ``shingles`` hashed to it."""
+    count = np.bincount((mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((count & 1).astype(bool)).view(np.int64)
+
+
+def _sketches(sets: Callable[[list[bytes]], list[np.ndarray]]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, texts in pieces(batch.column(1)):
+                found, rows = sets(texts), batch.slice(start, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(1), pa.array([len(s) for s in found], pa.int64()),
+                     pa.array([parity_sketch(s) for s in found], pa.list_(pa.int64()))], ["node", "text", "n", "sketch"])
+    return run
+
+
+def _similar(sets: Callable[[list[bytes]], list[np.ndarray]], percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, left in pieces(batch.column(2)):
+                rows = batch.slice(start, len(left))
+                right = [text for _, run in pieces(rows.column(3)) for text in run]
+                linked = []
+                for x, y in zip(sets(left), sets(right)):
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    linked.append(common > 0 and common * 100 >= (len(x) + len(y) - common) * percent)
+                yield rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    return run

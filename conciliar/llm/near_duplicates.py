@@ -15,6 +15,7 @@ distinct text; documents with a null id are left out of the groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conciliar.llm.hashing import mix, pieces, shingle_sets
-from conciliar.llm.linking import link_buckets, similar_pairs
+from conciliar.llm.linking import comparison, link_buckets
 from conciliar.llm.storage import stored
 
 #: Texts of similarity 0.8 share a bucket with probability 1 - (1 - 0.8**6)**28 = 0.9998, of 0.5 with 0.36.
@@ -72,18 +73,6 @@ def _signatures(n: int, bands: int, rows: int):
     return run
 
 
-def _sets(n: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0)
-            for start, texts in pieces(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([
-                    ids.slice(start, len(texts)),
-                    pa.array([s.view(np.int64) for s in shingle_sets(texts, n)], pa.list_(pa.int64())),
-                ], ["node", "shingles"])
-    return run
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(id, n_shingles, component_id, kept): one row per document.
@@ -101,12 +90,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = stored(distinct.mapInArrow(_signatures(words, bands, rows),
                                         "node long, n_shingles long, keys array<long>"), "signatures")
 
-    def prepare(nodes: DataFrame):
-        sets = stored(distinct.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")
-                      .mapInArrow(_sets(words), "node long, shingles array<long>"), "shingle-sets")
-        return lambda pairs: similar_pairs(pairs, sets, percent)
+    def candidates(nodes: DataFrame) -> DataFrame:
+        return distinct.withColumnRenamed("id", "node").join(nodes, "node", "left_semi")
 
-    groups = link_buckets(signed.select(F.explode("keys").alias("key"), "node"), prepare)
+    groups = link_buckets(signed.select(F.explode("keys").alias("key"), "node"),
+                          comparison(candidates, partial(shingle_sets, n=words), percent))
     labelled = (signed.select("node", "n_shingles").join(groups, "node", "left")
                 .select("node", "n_shingles", F.coalesce("component", "node").alias("component")))
     copied = (later.join(labelled, "node")

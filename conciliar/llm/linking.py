@@ -3,7 +3,7 @@
 Items that share a bucket may be similar.  Comparing all of them with each other
 grows with the square of the bucket, so each bucket is compared as a star:
 every item with one centre.  Buckets whose items then still belong to different
-groups are compared with further centres, sixteen times as many in each round,
+groups are compared with further centres, 32 times as many in each round,
 until every bucket is one group or all its pairs have been compared.  Nothing
 that a bucket offers is lost, and a bucket of copies costs one comparison each.
 """
@@ -31,30 +31,25 @@ def components(links: DataFrame) -> DataFrame:
 
     Distributed union-find by alternating stars: each node's larger neighbours
     are hung on its smallest neighbour, then its smaller ones, until every node
-    hangs directly on its root.  Only minima are gathered per node, so a node
+    has either one neighbour, its root, or only larger ones.  Only minima are gathered per node, so a node
     with very many links is no single task's work.
     """
-    links = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    edges = cut_lineage(_parents(links))
-    before = None
+    edges = cut_lineage(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
-        state = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("s")).first()
-        if state == before:
-            break
-        before = state
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(least, "a")
-                 .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+        ends = cut_lineage(both.groupBy("a").agg(F.min("b").alias("lo"), F.max("b").alias("hi")))
+        nearest = ends.select("a", F.least("a", "lo").alias("m"))
+        if ends.where("lo < a and lo < hi").isEmpty():
+            return nearest.toDF("node", "component")
+        large = both.where("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(_parents(large))
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
 def _parents(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them; a > b in every row."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-    moved = (edges.join(least.where("n > 1"), "a").where("b > m")
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.max("b").alias("hi"))
+    moved = (edges.join(least.where("m < hi").select("a", "m"), "a").where("b > m")
              .select(F.col("b").alias("a"), F.col("m").alias("b")))
     return least.select("a", F.col("m").alias("b")).union(moved).distinct()
 
@@ -71,7 +66,7 @@ def link_buckets(buckets: DataFrame, prepare: Callable[[DataFrame], Callable[[Da
     confirm = prepare(stars.select("node").union(stars.select("centre")).distinct())
     pair = [F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")]
     groups = components(confirm(stars.select(*pair).distinct()))
-    members, centres = stars.select("key", "node"), 4
+    members, centres = stars.select("key", "node"), 32
     while True:
         labelled = members.join(groups, "node", "left").select(
             "key", "node", F.coalesce("component", "node").alias("component"))
@@ -89,7 +84,7 @@ def link_buckets(buckets: DataFrame, prepare: Callable[[DataFrame], Callable[[Da
             groups = components(found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         members = labelled.select("key", "node").join(
             chosen.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
-        centres *= 16
+        centres *= 32
 
 
 def comparison(texts: Callable[[DataFrame], DataFrame], sets: Callable[[list[bytes]], list[np.ndarray]],

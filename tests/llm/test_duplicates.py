@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from conciliar.llm.line_duplicates import drop_repeated_lines, line_counts
+from conciliar.llm.linking import components, parity_sketch
 from conciliar.llm.near_duplicates import near_duplicates
 from conciliar.llm.repeated_bytes import drop_repeated_bytes
 from conciliar.llm.repeated_passages import drop_repeated_passages
@@ -150,3 +151,23 @@ def test_near_vectors(spark):
     assert (found <= link.sum(1)).all() and found.sum() >= 0.999 * link.sum()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(2000, 2005))
     assert got[3].component_id == 0
+
+
+def test_components_of_random_and_long_graphs(spark):
+    chance = random.Random(5)
+    for links in ([(chance.randrange(200), chance.randrange(200)) for _ in range(150)], [(i, i + 1) for i in range(40)]):
+        root = list(range(201))
+        for _ in root:
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        expected = {n: root[n] for a, b in links if a != b for n in (a, b)}
+        found = components(spark.createDataFrame(links, "a long, b long")).collect()
+        assert sorted(map(tuple, found)) == sorted(expected.items())
+
+
+def test_sketches_never_differ_in_more_bits_than_sets():
+    chance = np.random.default_rng(5)
+    for size in (1, 50, 3000):
+        x, y = (np.unique(chance.integers(0, 2 * size, size, dtype=np.uint64)) for _ in range(2))
+        bits = int(np.unpackbits((parity_sketch(x) ^ parity_sketch(y)).view(np.uint8)).sum())
+        assert bits <= len(np.setxor1d(x, y))

@@ -130,26 +130,25 @@ def change_audit(typed: DataFrame, staff: DataFrame, hires: DataFrame,
                        & (F.col("valor_inicial") != F.col("valor_final")))
 
 
-def apply_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
-    """Master with audited changes written in: the latest batch's value per field wins."""
-    latest = (changes.groupBy("id_empleado", "campo")
-              .agg(F.max_by("valor_final", "ctrl_idx").alias("valor")))
-    wide = latest.groupBy("id_empleado").pivot("campo", list(AUDITED_FIELDS)).agg(F.first("valor"))
-    wide = wide.select("id_empleado", *[F.col(f).alias(f"_new_{f}") for f in AUDITED_FIELDS])
-    merged = staff.join(wide, "id_empleado", "left")
-    out = []
-    for c in staff.columns:
-        if c in AUDITED_FIELDS:
-            new = F.col(f"_new_{c}")
-            target_type = dict(staff.dtypes)[c]
-            if c in ROSTER_DATE_FIELDS:
-                new = F.to_date(new)
-            elif target_type != "string":
-                new = new.try_cast(target_type)
-            out.append(F.coalesce(new, F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return merged.select(*out)
+def apply_changes(staff: DataFrame, typed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Master as of the last committed period: each audited field takes its latest
+    roster value, so a change that was taken back leaves no trace.  Null and empty
+    roster values change nothing."""
+    files = attach_batch(typed.filter(F.col("nomina").isin(REGULAR, OFFCYCLE)), batches)
+    firsts = first_row_per_id(files.drop("batch_fec_pago", "committed"), keys=("source_file", "ctrl_idx"))
+    period = F.struct("anio", "quincena", "ctrl_idx")
+    given = {f: F.coalesce(_render(f, F.col(f)), F.lit("")) != "" for f in AUDITED_FIELDS}
+    latest = firsts.groupBy("id_empleado").agg(
+        *[F.max_by(f, F.when(given[f], period)).alias(f"_new_{f}") for f in AUDITED_FIELDS])
+    merged = staff.join(latest, "id_empleado", "left")
+    types = dict(staff.dtypes)
+
+    def value(field: str) -> F.Column:
+        new, old = F.col(f"_new_{field}"), F.col(field)
+        changed = new.isNotNull() & ~_render(field, new).eqNullSafe(_render(field, old))
+        return F.when(changed, new.cast(types[field])).otherwise(old).alias(field)
+
+    return merged.select(*[value(c) if c in AUDITED_FIELDS else F.col(c) for c in staff.columns])
 
 
 def terminations(typed: DataFrame, staff: DataFrame, hires: DataFrame, batches: DataFrame,

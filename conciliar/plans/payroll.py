@@ -137,8 +137,7 @@ def apply_changes(spark: SparkSession, tables_dir: str, enabled: bool = False) -
     p = Payroll(spark, tables_dir)
     if not enabled:
         return p.t.staff
-    changes = ros.change_audit(p.typed, p.t.staff, p.hires, p.t.payroll_batches)
-    return ros.apply_changes(p.t.staff, changes)
+    return ros.apply_changes(p.t.staff, p.typed, p.t.payroll_batches)
 
 
 def terminations(spark: SparkSession, tables_dir: str, today=None) -> DataFrame:

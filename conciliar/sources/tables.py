@@ -22,12 +22,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def append_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to a stored table by column name."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a finished table stands at ``path``."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
+def add_missing(df: DataFrame, folder: str, name: str, key: str) -> None:
+    """Append the rows of ``df`` whose ``key`` the stored table ``{folder}/{name}.parquet`` lacks."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if table_exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.parquet(path).select(key).distinct(), key, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
 
 
 class TableFolder:
@@ -44,3 +50,7 @@ class TableFolder:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+    def put(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` in place of the stored table ``name``."""
+        self._cache[name] = df

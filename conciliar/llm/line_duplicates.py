@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conciliar.llm.hashing import mix, pieces
-from conciliar.llm.linking import comparison, link_buckets
+from conciliar.llm.linking import link_buckets
 from conciliar.llm.storage import stored
 
 #: Bytes in a shingle: as many as fit a 64-bit integer, so distinct shingles never collide.
@@ -90,7 +90,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     def texts(nodes: DataFrame) -> DataFrame:
         return lines.select("node", "line").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("line").alias("text"))
 
-    groups = link_buckets(signed.select(F.explode("keys").alias("key"), "node"), comparison(texts, line_sets, percent))
+    groups = link_buckets(signed.select(F.explode("keys").alias("key"), "node"), texts, line_sets, percent)
     placed = stored(lines.select("doc_id", "line_no", "node").join(groups, "node", "left")
                     .select("doc_id", "line_no", F.coalesce("component", "node").alias("group")), "line-groups")
     first = placed.groupBy("group").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"))

@@ -2,10 +2,14 @@
 
 Items that share a bucket may be similar.  Comparing all of them with each other
 grows with the square of the bucket, so each bucket is compared as a star:
-every item with one centre.  Buckets whose items then still belong to different
-groups are compared with further centres, 32 times as many in each round,
-until every bucket is one group or all its pairs have been compared.  Nothing
-that a bucket offers is lost, and a bucket of copies costs one comparison each.
+every item with one centre.  Where items of one bucket then still belong to different
+groups, short sketches of them are compared in blocks of bounded size.  Only pairs
+that may join two groups leave a block, first the nearest ones, then what is left.
+Nothing that a bucket offers is lost, and a bucket of copies costs one comparison each.
+
+A set's sketch holds, per hash value, whether an even or odd number of shingles have
+it.  Two sets differ in at least as many shingles as their sketches in bits, so sketches
+rule out most dissimilar pairs for certain; only the texts of the others are compared.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from conciliar.session import cut_lineage
 #: Nodes, 8 bytes each, whose list may be broadcast.
 BROADCAST_NODES = 500_000
 SKETCH_BITS = 1024
+#: Members of a bucket that one side of a comparison block holds.
+CHUNK = 1000
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -54,70 +60,118 @@ def _parents(edges: DataFrame) -> DataFrame:
     return least.select("a", F.col("m").alias("b")).union(moved).distinct()
 
 
-def link_buckets(buckets: DataFrame, prepare: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def link_buckets(buckets: DataFrame, texts: Callable[[DataFrame], DataFrame],
+                 sets: Callable[[list[bytes]], list[np.ndarray]], percent: int) -> DataFrame:
     """(node, component) of all nodes linked to another one.
 
-    ``buckets`` has (key, node), both long.  ``prepare`` takes every node that
-    shares a bucket, once, and returns the function that takes distinct pairs
-    (a, b), a < b, and returns those that are truly similar.
+    ``buckets`` has (key, node), both long.  ``texts`` gives (node, text), once each,
+    for a frame of nodes; ``sets`` gives each text's sorted distinct shingles.  Nodes are
+    linked when 100 * |common| >= percent * |all| shingles.
     """
     least = buckets.groupBy("key").agg(F.min("node").alias("centre"))
     stars = stored(buckets.join(least, "key").where("node <> centre").distinct(), "stars")
-    confirm = prepare(stars.select("node").union(stars.select("centre")).distinct())
-    pair = [F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")]
-    groups = components(confirm(stars.select(*pair).distinct()))
-    members, centres = stars.select("key", "node"), 32
-    while True:
-        labelled = members.join(groups, "node", "left").select(
-            "key", "node", F.coalesce("component", "node").alias("component"))
-        mixed = (labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                 .where("lo < hi").select("key"))
-        labelled = cut_lineage(labelled.join(mixed, "key"))
-        if labelled.isEmpty():
-            return groups
-        chosen = (labelled.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(centres)).alias("part"))
-                  .agg(F.min(F.struct("node", "component")).alias("c"))
-                  .select("key", F.col("c.node").alias("centre"), F.col("c.component").alias("centre_component")))
-        pairs = labelled.join(chosen, "key").where("component <> centre_component").select(*pair).distinct()
-        found = cut_lineage(confirm(pairs))
-        if not found.isEmpty():
-            groups = components(found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        members = labelled.select("key", "node").join(
-            chosen.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
-        centres *= 32
-
-
-def comparison(texts: Callable[[DataFrame], DataFrame], sets: Callable[[list[bytes]], list[np.ndarray]],
-               percent: int) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
-    """The ``prepare`` of ``link_buckets`` for pairs with 100 * |common| >= percent * |all| shingles.
-
-    ``texts`` gives (node, text), once each, for a frame of nodes; ``sets`` gives
-    each text's sorted distinct shingles.  A set's sketch holds, per hash value,
-    whether an even or odd number of shingles have it.  Two sets differ in at least
-    as many shingles as their sketches in bits, so sketches rule out most dissimilar
-    pairs for certain; only the texts of the others are brought together.
+    nodes = stars.select("node").union(stars.select("centre")).distinct()
+    held = stored(texts(nodes).select("node", "text").mapInArrow(
+        _sketches(sets), "node long, text string, n long, sketch array<long>"), "compared-texts")
+    spokes = stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    groups = components(_confirmed(_likely(spokes, held, percent), held, sets, percent))
+    for nearest in (True, False):
+        pairs = cut_lineage(_across_groups(stars.select("key", "node"), groups, held, percent, nearest))
+        if pairs.isEmpty():
+            break
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = components(_confirmed(pairs, held, sets, percent).union(known))
+    return groups
+
+
+def _likely(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that their sketches don't rule out."""
+    left = held.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("x"))
+    right = held.select(F.col("node").alias("b"), "n", F.col("sketch").alias("y"))
+    bits = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    differing = F.greatest(bits, F.abs(F.col("m") - F.col("n")))
+    return cut_lineage(pairs.join(right, "b").join(left, "a")
+                       .where(differing * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent)).select("a", "b"))
+
+
+def _confirmed(likely: DataFrame, held: DataFrame, sets: Callable[[list[bytes]], list[np.ndarray]],
+               percent: int) -> DataFrame:
+    """The materialised pairs ``likely`` whose full shingle sets are similar."""
+    needed = held.select("node", "text")
+    if likely.count() * 2 <= BROADCAST_NODES:
+        wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+        needed = needed.join(F.broadcast(wanted), "node", "left_semi")
+    return (likely.join(needed.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
+            .join(needed.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
+            .select("a", "b", "x", "y").mapInArrow(_similar(sets, percent), "a long, b long"))
+
+
+def _across_groups(members: DataFrame, groups: DataFrame, held: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) of one bucket and different groups that sketches don't rule out.
+
+    Buckets are cut into chunks of about ``CHUNK`` members and compared chunk by chunk.
+    The members of a large bucket's largest group have chunks of their own, which need
+    no comparison with each other.  With ``nearest``, each member brings only its most
+    similar partner per block.
     """
-    def prepare(nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        held = stored(texts(nodes).select("node", "text").mapInArrow(
-            _sketches(sets), "node long, text string, n long, sketch array<long>"), "compared-texts")
-
-        def confirm(pairs: DataFrame) -> DataFrame:
-            left = held.select(F.col("node").alias("a"), F.col("n").alias("m"), F.col("sketch").alias("x"))
-            right = held.select(F.col("node").alias("b"), "n", F.col("sketch").alias("y"))
-            bits = sum((F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-            differing = F.greatest(bits, F.abs(F.col("m") - F.col("n")))
-            likely = cut_lineage(pairs.join(right, "b").join(left, "a")
-                                 .where(differing * (100 + percent) <= (F.col("m") + F.col("n")) * (100 - percent))
-                                 .select("a", "b"))
-            wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-            needed = held.select("node", "text")
-            if likely.count() * 2 <= BROADCAST_NODES:
-                needed = needed.join(F.broadcast(wanted), "node", "left_semi")
-            return (likely.join(needed.select(F.col("node").alias("b"), F.col("text").alias("y")), "b")
-                    .join(needed.select(F.col("node").alias("a"), F.col("text").alias("x")), "a")
-                    .select("a", "b", "x", "y").mapInArrow(_similar(sets, percent), "a long, b long"))
-        return confirm
-    return prepare
+    labelled = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    buckets = (labelled.groupBy("key", "component").agg(F.count("*").alias("size"))
+               .groupBy("key").agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("main"))
+               .where("main.size < size")
+               .select("key", F.when(F.col("size") > CHUNK, F.col("main.component")).alias("main"),
+                       F.when(F.col("size") > CHUNK, F.ceil((F.col("size") - F.col("main.size")) / CHUNK)).otherwise(1).alias("others"),
+                       F.when(F.col("size") > CHUNK, F.ceil(F.col("main.size") / CHUNK)).otherwise(0).alias("mains")))
+    spread = F.xxhash64("node")
+    in_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
+    chunk = F.when(in_main, F.col("others") + F.pmod(spread, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(spread, "others"))
+    last = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    low, high = F.least("chunk", "other"), F.greatest("chunk", "other")
+    blocks = (labelled.join(buckets, "key").withColumn("chunk", chunk)
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+              .select(F.xxhash64("key", low, high).alias("block"), "node", "component",
+                      (F.col("chunk") == low).alias("left"), (F.col("chunk") == high).alias("right")))
+    return (blocks.join(held.select("node", "n", "sketch"), "node").repartition("block").sortWithinPartitions("block")
+            .select("block", "node", "component", "left", "right", "n", "sketch")
+            .mapInArrow(_compared_blocks(percent, nearest), "a long, b long").distinct())
+
+
+def _compared_blocks(percent: int, nearest: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:  # sorted by block; the last block may go on in the next batch
+            rows = batch if rest is None else pa.concat_batches([rest, batch])
+            block = rows.column("block").to_numpy()
+            bounds = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1])
+            yield _block_pairs(rows, bounds, percent, nearest)
+            rest = rows.slice(bounds[-1])
+        if rest is not None:
+            yield _block_pairs(rest, np.array([0, len(rest)]), percent, nearest)
+    return run
+
+
+def _block_pairs(rows: pa.RecordBatch, bounds: np.ndarray, percent: int, nearest: bool) -> pa.RecordBatch:
+    """The likely pairs inside each block of ``rows``; blocks lie between neighbouring ``bounds``."""
+    node, component, n = (rows.column(c).to_numpy() for c in ("node", "component", "n"))
+    sides = [rows.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right")]
+    sketch = rows.column("sketch").flatten().to_numpy().reshape(-1, SKETCH_BITS // 64)
+    found = [np.zeros((2, 0), np.int64)]
+    for start, end in zip(bounds[:-1], bounds[1:]):
+        a, b = (start + np.flatnonzero(side[start:end]) for side in sides)
+        if not len(a) or not len(b):
+            continue
+        bits = np.concatenate([np.bitwise_count(sketch[a[i:i + 64], None] ^ sketch[b]).sum(2, dtype=np.int64)
+                               for i in range(0, len(a), 64)])
+        differing, total = np.maximum(bits, np.abs(n[a][:, None] - n[b])), n[a][:, None] + n[b]
+        likely = (differing * (100 + percent) <= total * (100 - percent)) & (component[a][:, None] != component[b])
+        x, y = np.nonzero(likely)
+        if nearest and len(x):
+            share = np.where(likely, differing / total, np.inf)
+            rows_with, columns_with = np.unique(x), np.unique(y)
+            x, y = (np.concatenate([rows_with, share[:, columns_with].argmin(0)]),
+                    np.concatenate([share[rows_with].argmin(1), columns_with]))
+        found.append(np.stack([node[a[x]], node[b[y]]]))
+    pairs = np.concatenate(found, 1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs.min(0)), pa.array(pairs.max(0))], ["a", "b"])
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:

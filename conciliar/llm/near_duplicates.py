@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conciliar.llm.hashing import mix, pieces, shingle_sets
-from conciliar.llm.linking import comparison, link_buckets
+from conciliar.llm.linking import link_buckets
 from conciliar.llm.storage import stored
 
 #: Texts of similarity 0.8 share a bucket with probability 1 - (1 - 0.8**6)**28 = 0.9998, of 0.5 with 0.36.
@@ -94,7 +94,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return distinct.withColumnRenamed("id", "node").join(nodes, "node", "left_semi")
 
     groups = link_buckets(signed.select(F.explode("keys").alias("key"), "node"),
-                          comparison(candidates, partial(shingle_sets, n=words), percent))
+                          candidates, partial(shingle_sets, n=words), percent)
     labelled = (signed.select("node", "n_shingles").join(groups, "node", "left")
                 .select("node", "n_shingles", F.coalesce("component", "node").alias("component")))
     copied = (later.join(labelled, "node")

@@ -2,9 +2,10 @@
 
 Texts are UTF-8 bytes.  Each string of ``length`` bytes is represented by its anchor,
 the smallest hash among its inner pieces: equal strings have equal anchors, and
-neighbouring strings mostly share one, so there are few.  Only strings whose anchor
-occurs in several documents can repeat; these alone are hashed and joined with the
-first document that has them.  Whole copies are found by their digest before.
+neighbouring strings mostly share one.  Such a run of strings is one row.  Runs are
+brought together by anchor once; a run that an earlier document has too is covered
+whole.  Only runs that differ from others of their anchor, as at the ends of a repeated
+passage, are taken apart into single strings.  Whole copies are found by their digest before.
 
 A null text is empty.  Documents share a result when they share id and text.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from conciliar.llm.hashing import mix, pieces, powers
@@ -50,15 +51,24 @@ def string_hashes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarr
     return text, offset, anchor[at], whole[at]
 
 
-def _anchors(length: int):
+def _run_starts(text: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Places where a new text or a new anchor begins."""
+    return np.flatnonzero(np.concatenate([[len(text) > 0], (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])]))
+
+
+def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in pieces(batch.column(1)):
-                text, _, anchor, _ = string_hashes(texts, length)
-                bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-                found = [np.unique(anchor[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(found, pa.list_(pa.int64()))],
-                                                 ["node", "anchors"])
+                text, offset, anchor, whole = string_hashes(texts, length)
+                if not len(text):
+                    continue
+                at = _run_starts(text, anchor)
+                # Runs with equal sums hold the same strings.
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(text[at] + start)), pa.array(offset[at].astype(np.int32)),
+                     pa.array(np.diff(at, append=len(text)).astype(np.int32)), pa.array(anchor[at].view(np.int64)),
+                     pa.array(mix(np.add.reduceat(whole, at)).view(np.int64))], ["node", "start", "strings", "anchor", "run"])
     return run
 
 
@@ -67,14 +77,15 @@ def _strings(length: int):
         for batch in batches:
             for start, texts in pieces(batch.column(1)):
                 text, offset, anchor, whole = string_hashes(texts, length)
-                bounds = np.searchsorted(text, np.arange(len(texts) + 1))
-                keep = np.zeros(len(text), bool)
+                at = _run_starts(text, anchor)
+                wanted = np.zeros(len(at), bool)
+                bounds = np.searchsorted(text[at], np.arange(len(texts) + 1))
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    wanted = batch.column(2)[start + i].values.to_numpy().view(np.uint64)
-                    keep[a:b] = np.isin(anchor[a:b], wanted)
+                    wanted[a:b] = np.isin(offset[at[a:b]], batch.column(2)[start + i].values.to_numpy())
+                keep = np.repeat(wanted, np.diff(at, append=len(text)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text[keep] + start)), pa.array(offset[keep].astype(np.int32)),
-                     pa.array(whole[keep].view(np.int64))], ["node", "offset", "string"])
+                     pa.array(whole[keep].view(np.int64))], ["node", "start", "string"])
     return run
 
 
@@ -82,15 +93,15 @@ def _cut(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts, copy in zip(*(batch.column(c) for c in ("text", "starts", "copy"))):
+            for text, runs, copy in zip(*(batch.column(c) for c in ("text", "runs", "copy"))):
                 data = (text.as_py() or "").encode()
                 covered = np.zeros(len(data) + 1, np.int32)
                 if copy.as_py() and len(data) >= length:
                     covered[0] = 1
-                elif starts.is_valid:
-                    at = starts.values.to_numpy()
+                elif runs.is_valid:
+                    at, strings = (x.to_numpy() for x in runs.values.flatten())
                     np.add.at(covered, at, 1)
-                    np.add.at(covered, at + length, -1)
+                    np.add.at(covered, at + strings - 1 + length, -1)
                 gone = np.cumsum(covered[:-1]) > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
@@ -114,15 +125,19 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     firsts = same.groupBy("digest").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last")).where("last > node")
     copies = same.join(firsts, "digest").where("doc_id > node").select("doc_id").distinct()
     distinct = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    anchors = stored(distinct.mapInArrow(_anchors(length), "node long, anchors array<long>"), "anchors")
-    each = anchors.select("node", F.explode("anchors").alias("anchor"))
-    shared = each.groupBy("anchor").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("anchor")
-    wanted = each.join(shared, "anchor").groupBy("node").agg(F.collect_list("anchor").alias("anchors"))
-    strings = stored(distinct.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "text", "anchors")
-                     .mapInArrow(_strings(length), "node long, offset int, string long"), "strings")
+    alike, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
+    runs = distinct.mapInArrow(_runs(length), "node long, start int, strings int, anchor long, run long")
+    again = F.col("node") > F.col("first")
+    repeated = stored(runs.withColumn("first", F.min("node").over(equal))
+                      .withColumn("varied", F.min("run").over(alike) < F.max("run").over(alike))
+                      .where(again | F.col("varied")).select("node", "start", "strings", again.alias("again")), "repeated-runs")
+    varied = repeated.where("not again").groupBy(F.col("node").alias("doc_id")).agg(F.collect_list("start").alias("starts"))
+    strings = stored(distinct.join(varied, "doc_id").select("doc_id", "text", "starts")
+                     .mapInArrow(_strings(length), "node long, start int, string long"), "strings")
     first = strings.groupBy("string").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    starts = (strings.join(first, "string").where("node > first").groupBy("node")
-              .agg(F.collect_list("offset").alias("starts")).withColumnRenamed("node", "doc_id"))
-    marked = (texts.join(starts, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
-              .select("doc_id", "text", "starts", F.coalesce("copy", F.lit(False)).alias("copy")))
+    single = strings.join(first, "string").where("node > first").select("node", "start", F.lit(1).alias("strings"))
+    covered = (repeated.where("again").select("node", "start", "strings").union(single)
+               .groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(F.struct("start", "strings")).alias("runs")))
+    marked = (texts.join(covered, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")
+              .select("doc_id", "text", "runs", F.coalesce("copy", F.lit(False)).alias("copy")))
     return marked.mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -153,7 +153,7 @@ def _block_pairs(rows: pa.RecordBatch, bounds: np.ndarray, percent: int, nearest
     """The likely pairs inside each block of ``rows``; blocks lie between neighbouring ``bounds``."""
     node, component, n = (rows.column(c).to_numpy() for c in ("node", "component", "n"))
     sides = [rows.column(c).to_numpy(zero_copy_only=False) for c in ("left", "right")]
-    sketch = rows.column("sketch").flatten().to_numpy().reshape(-1, SKETCH_BITS // 64)
+    sketch = rows.column("sketch").flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_BITS // 64)
     found = [np.zeros((2, 0), np.int64)]
     for start, end in zip(bounds[:-1], bounds[1:]):
         a, b = (start + np.flatnonzero(side[start:end]) for side in sides)

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from conciliar.llm import linking
 from conciliar.llm.line_duplicates import drop_repeated_lines, line_counts
 from conciliar.llm.linking import components, parity_sketch
 from conciliar.llm.near_duplicates import near_duplicates
@@ -79,6 +80,28 @@ def test_near_duplicates(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    """Made-up near copies that share buckets but are not all similar to each other."""
+    monkeypatch.setattr(linking, "CHUNK", 4)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(90):
+        words = list(base)
+        for _ in range(rng.randint(0, 9)):
+            words[rng.randrange(60)] = f"x{rng.randrange(10_000)}"
+        texts[i] = " ".join(words)
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in texts.items()}
+    groups = Groups(sets)
+    for a in sets:
+        for b in range(a):
+            if similar(sets[a], sets[b]):
+                groups.join(a, b)
+    got = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: groups.root(i) for i in sets}
+    assert len(set(groups.root(i) for i in sets)) > 1
+
+
 def test_line_duplicates(docs, texts, nothing):
     lines = [(i, n, line) for i, t in sorted(texts.items()) for n, line in enumerate((t or "").split("\n")) if line.strip()]
     sets = {}

@@ -134,8 +134,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     varied = repeated.where("not again").groupBy(F.col("node").alias("doc_id")).agg(F.collect_list("start").alias("starts"))
     strings = stored(distinct.join(varied, "doc_id").select("doc_id", "text", "starts")
                      .mapInArrow(_strings(length), "node long, start int, string long"), "strings")
-    first = strings.groupBy("string").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    single = strings.join(first, "string").where("node > first").select("node", "start", F.lit(1).alias("strings"))
+    single = (strings.withColumn("first", F.min("node").over(Window.partitionBy("string")))
+              .where(again).select("node", "start", F.lit(1).alias("strings")))
     covered = (repeated.where("again").select("node", "start", "strings").union(single)
                .groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(F.struct("start", "strings")).alias("runs")))
     marked = (texts.join(covered, "doc_id", "left").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left")

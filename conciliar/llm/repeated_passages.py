@@ -1,9 +1,11 @@
 """Remove passages that already stand in an earlier document or earlier in the same one.
 
-A window slides over the sentences of every text.  From each sentence on, the
-shortest run of at least two sentences and ``LEAST_WORDS`` words is hashed.  The
-hashes of all documents are joined; wherever a run is not the first of its kind,
-by document id and place, its sentences are removed.
+A passage is a run of at least two sentences and ``LEAST_WORDS`` words, or one sentence
+of ``LONE_WORDS``.  A window slides over the sentences of every text and hashes the shortest
+passage that starts at each sentence and the shortest that ends there.  Together they cover
+every sentence of any longer passage, and none reaches beyond it.  The hashes of all documents are joined;
+wherever a passage is not the first of its kind, by document id and place, its
+sentences are removed.
 
 Sentences end at ``.``, ``!`` or ``?`` before white space, or at a line's end.  Case and
 spacing don't matter.  A text shorter than a run is one run by itself, so short
@@ -24,6 +26,8 @@ from conciliar.llm.storage import stored
 
 LEAST_SENTENCES = 2
 LEAST_WORDS = 25
+#: Words that make a single sentence a passage.
+LONE_WORDS = 50
 
 _END = np.zeros(256, bool)
 _END[list(b".!?")] = True
@@ -44,11 +48,18 @@ def sentence_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(words.first, start, "right") - 1
     # The text of a sentence's first word; texts without words share the next one's start.
     of_text = np.searchsorted(text, np.arange(len(texts)), "right") - 1  # each text's last sentence
-    until = np.maximum(np.arange(len(start)) + LEAST_SENTENCES - 1, np.searchsorted(last, start + LEAST_WORDS - 1))
+    place = np.arange(len(start))
+    lone = last - start + 1 >= LONE_WORDS
+    until = np.maximum(place + LEAST_SENTENCES - 1, np.searchsorted(last, start + LEAST_WORDS - 1))
+    until = np.where(lone, place, until)
+    since = np.minimum(place - LEAST_SENTENCES + 1, np.searchsorted(start, last - LEAST_WORDS + 1, "right") - 1)
+    since = np.where(lone, place, since)
     opens = np.concatenate([[True], text[1:] != text[:-1]])
     final = of_text[text]
-    keep = (until <= final) | opens
-    start, until, text = start[keep], np.minimum(until, final)[keep], text[keep]
+    onward = (until <= final) | opens
+    back = (since >= np.flatnonzero(opens)[np.cumsum(opens) - 1]) & (until[since] != place)  # others are there already
+    until = np.concatenate([np.minimum(until, final)[onward], place[back]])
+    start, text = np.concatenate([start[onward], start[since[back]]]), np.concatenate([text[onward], text[back]])
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(words.hashes * powers(n), out=total[1:])
     end = last[until] + 1

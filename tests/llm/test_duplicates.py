@@ -155,6 +155,18 @@ def test_repeated_passages(spark, nothing):
     assert drop_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_go_whole(spark):
+    # Invented sentences; each passage ends in short ones or is a single long one.
+    rng = random.Random(6)
+    sentence = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)) + "."
+    for sizes in ([30, 12, 3, 1], [1, 2, 40, 2], [9, 9, 9, 2, 2], [60], [3, 55, 1], [24, 1]):
+        passage = " ".join(map(sentence, sizes))
+        around = [sentence(6) for _ in range(4)]
+        rows = [(1, passage), (2, passage), (3, f"{around[0]} {passage} {around[1]}"), (4, f"{around[2]} {passage} {around[3]}")]
+        got = {r.doc_id: r.text.split() for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == {1: passage.split(), 2: [], 3: " ".join(around[:2]).split(), 4: " ".join(around[2:]).split()}, sizes
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((40, 16))

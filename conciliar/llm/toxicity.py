@@ -3,8 +3,10 @@
 Writers hide words behind look-alike characters, spaces between letters and
 repeated letters.  Each such token is a noisy copy of a word: its possible
 readings form a lattice, and the best path under a character language model of
-the whole corpus is the restored word (Viterbi decoding).  Restored and plain
-words are then looked up in word weights learned from labelled documents.
+the whole corpus is the restored word (Viterbi decoding).  Letters with spaces between
+may hold several words; there the best path also chooses where words end, by how common
+they are.  Restored and plain words are then looked up in word weights learned from
+labelled documents.
 
 Only the text enters a score.  Null and empty texts get the share of toxic rows
 among the labelled ones.  Repeated rows score equally.
@@ -32,6 +34,9 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 #: Costs of reading a character as another, leaving out a look-alike or another symbol, and ending a repetition.
 SUBSTITUTED, DROPPED, SEPARATED, COLLAPSED = 1.5, 6.0, 0.5, 0.3
 
+#: Letters in a word at most where spaced-out letters are parted into words.
+LONGEST = 24
+
 #: A toxic word: share of toxic documents among those that have it, and log odds against chance.
 LEAST_PURITY, LEAST_TIE = 0.65, 6.0
 
@@ -47,12 +52,17 @@ _SPACER[list(b" .-_*,")] = True
 
 @dataclass
 class Model:
-    """``letters``: -log P(third | first two) of characters; ``words``: sorted word hashes, with ``odds`` each."""
+    """``letters``: -log P(third | first two) of characters; ``words``: sorted word hashes, with ``odds`` each.
+
+    ``known``: sorted hashes of common and toxic words, with their ``costs``, -log of their share.
+    """
 
     letters: np.ndarray
     words: np.ndarray
     odds: np.ndarray
     base: float
+    known: np.ndarray
+    costs: np.ndarray
 
 
 def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,38 +89,72 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return -np.log((three + 10 * p[None]) / (three.sum(2, keepdims=True) + 10))
 
 
-def restore(token: str, letters: np.ndarray) -> str:
-    """The likeliest word behind ``token``, which is in lower case."""
-    paths = {(0, 0): (0.0, "")}
+def _paths(token: str, letters: np.ndarray) -> Iterator[dict[tuple[int, int], tuple[float, str, float]]]:
+    """Before ``token`` and after each character: the best (cost, word, cost of misreading) by last two letters."""
+    paths = {(0, 0): (0.0, "", 0.0)}
+    yield paths
     previous = ""
     for char in token:
         code = int(_CODE[char.encode()[0]])
         readings = [(0.0, char, code)] if code else [(SUBSTITUTED, x, ord(x) - 96) for x in LOOKALIKES.get(char, "")]
         skip = COLLAPSED if char == previous else DROPPED if char in LOOKALIKES else SEPARATED
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, word) in paths.items():
-            options = [(cost + c + letters[a, b, k], word + x, (b, k)) for c, x, k in readings]
+        after: dict[tuple[int, int], tuple[float, str, float]] = {}
+        for (a, b), (cost, word, misread) in paths.items():
+            options = [(cost + c + letters[a, b, k], word + x, misread + c, (b, k)) for c, x, k in readings]
             if not code or char == previous:
-                options.append((cost + skip, word, (a, b)))
-            for total, text, state in options:
+                options.append((cost + skip, word, misread + skip, (a, b)))
+            for total, text, c, state in options:
                 if state not in after or total < after[state][0]:
-                    after[state] = (total, text)
+                    after[state] = (total, text, c)
         paths, previous = after, char
-    return min((cost + letters[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
+        yield paths
+
+
+def _best(paths: dict[tuple[int, int], tuple[float, str, float]], letters: np.ndarray) -> tuple[float, str, float]:
+    return min((cost + letters[a, b, 0], word, misread) for (a, b), (cost, word, misread) in paths.items())
+
+
+def restore(token: str, letters: np.ndarray) -> str:
+    """The likeliest word behind ``token``, which is in lower case."""
+    for paths in _paths(token, letters):
+        pass
+    return _best(paths, letters)[1]
+
+
+def part(run: str, letters: np.ndarray, known: np.ndarray, costs: np.ndarray) -> list[str]:
+    """The likeliest words behind the letters ``run``, which had spaces between all of them."""
+    found = [(i, i + n, *_best(paths, letters)) for i in range(len(run))
+             for n, paths in enumerate(_paths(run[i:i + LONGEST], letters)) if n]
+    split = words_of([word.encode() for _, _, _, word, _ in found], _BETWEEN)
+    cost = np.array([total for _, _, total, _, _ in found])
+    full = np.diff(split.first) > 0
+    if len(known):
+        at = np.minimum(np.searchsorted(known, split.hashes), len(known) - 1)
+        as_known = np.where(known[at] == split.hashes, costs[at], np.inf)
+        cost[full] = np.minimum(cost[full], as_known + np.array([misread for *_, misread in found])[full])
+    best = [(0.0, 0, "")] + [(math.inf, 0, "")] * len(run)
+    for (start, end, _, word, _), c in zip(found, cost.tolist()):  # by start, so best[start] is final
+        best[end] = min(best[end], (best[start][0] + c, start, word))
+    words, end = [], len(run)
+    while end:
+        _, end, word = best[end]
+        words.append(word)
+    return words[::-1]
 
 
 def disguised(data: np.ndarray) -> list[tuple[int, int]]:
-    """(start, end) in ``data`` of tokens with look-alikes or tripled letters inside, and of spaced-out letters."""
+    """(start, end) in ``data`` of tokens with look-alikes or repeated letters, and of spaced-out letters."""
     code = _CODE[data]
     letter = code > 0
-    inner = np.zeros(len(data), bool)
-    if len(data) > 4:
-        inner[1:-1] = _LOOKALIKE[data[1:-1]] & (letter[:-2] | letter[2:]) & (letter[2:] | _LOOKALIKE[data[2:]])
-        inner[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
+    beside = np.zeros(len(data), bool)
+    beside[1:] = letter[:-1]
+    beside[:-1] |= letter[1:]
+    odd = _LOOKALIKE[data] & beside
+    odd[1:] |= letter[1:] & (code[1:] < 27) & (data[1:] == data[:-1])
     solid = letter | _LOOKALIKE[data]
     edge = np.flatnonzero(np.diff(np.concatenate([[0], solid.astype(np.int8), [0]])))
     starts, ends = edge[0::2], edge[1::2]
-    marked = np.unique(np.searchsorted(starts, np.flatnonzero(inner), "right") - 1)
+    marked = np.unique(np.searchsorted(starts, np.flatnonzero(odd), "right") - 1)
     found = [(int(starts[i]), int(ends[i])) for i in marked if letter[starts[i]:ends[i]].any()]
     single = ends - starts == 1
     near = np.zeros(len(starts), bool)
@@ -129,14 +173,22 @@ def _features(texts: list[bytes], letters: np.ndarray, read) -> tuple[np.ndarray
     if not hidden:
         return of, plain.hashes
     whole = plain.data.tobytes()
-    words = [read(bytes(c for c in whole[a:b] if not _SPACER[c]).decode("utf-8", "replace")).encode() for a, b in hidden]
+    words = [read(whole[a:b]) for a, b in hidden]
     restored = words_of(words, _BETWEEN)
     at = np.searchsorted(plain.text_starts, [a for a, _ in hidden], "right") - 1
     return (np.concatenate([of, np.repeat(at, np.diff(restored.first))]), np.concatenate([plain.hashes, restored.hashes]))
 
 
-def _reader(letters: np.ndarray):
-    return lru_cache(100_000)(lambda token: restore(token, letters))
+def _reader(letters: np.ndarray, known: np.ndarray = np.zeros(0, np.uint64), costs: np.ndarray = np.zeros(0)):
+    """Gives the words behind a token or run of spaced-out letters; a run is also read as one word."""
+    @lru_cache(100_000)
+    def read(token: bytes) -> bytes:
+        solid = bytes(c for c in token if not _SPACER[c]).decode("utf-8", "replace")
+        words = [restore(solid, letters)]
+        if len(known) and _SPACER[token[1]] and any(_CODE[c] for c in token):
+            words += part(solid, letters, known, costs)
+        return " ".join(words).encode()
+    return read
 
 
 def _training_words(letters: np.ndarray):
@@ -159,7 +211,7 @@ def fit(docs: DataFrame, labelled: DataFrame, most_rows: int = 40_000, most_word
 
     The language model counts every text.  Word weights come from at most
     ``most_rows`` labelled documents, chosen by a hash of their id, and from the
-    ``most_words`` words found in most toxic ones.
+    ``most_words`` words found in most toxic ones; as many common words are known.
     """
     letters = character_model(docs)
     chosen = (labelled.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -172,13 +224,17 @@ def fit(docs: DataFrame, labelled: DataFrame, most_rows: int = 40_000, most_word
                   .select("word", "row.*"), "training-words")
     chosen.unpersist()
     share = (F.col("bad") + 2 * base) / (F.col("n") + 2)
-    seen = used.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where(share >= LEAST_PURITY)
-    likely = seen.orderBy(F.desc("bad"), "word").limit(most_words)
+    seen = used.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    likely = seen.where(share >= LEAST_PURITY).orderBy(F.desc("bad"), "word").limit(most_words)
     rows = used.where("toxic = 1").join(likely, "word").select("doc_id", "word", "bad", "n").toPandas()
     words, odds = _explaining_words(rows, base)
     order = np.argsort(words)
     odds = odds[order]
-    return Model(letters, words[order], odds, float(base))
+    common = seen.orderBy(F.desc("n"), "word").limit(most_words).select("word", "n").toPandas()
+    known = np.concatenate([common.word.to_numpy(np.int64).view(np.uint64), words])
+    times = np.concatenate([common.n.to_numpy(float), np.full(len(words), common.n.min() if len(common) else 1.0)])
+    known, first = np.unique(known, return_index=True)  # a toxic word that is common keeps its own number
+    return Model(letters, words[order], odds, float(base), known, -np.log(times[first] / times.sum()))
 
 
 def _explaining_words(rows: pd.DataFrame, base: float) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +265,7 @@ def _explaining_words(rows: pd.DataFrame, base: float) -> tuple[np.ndarray, np.n
 
 def _scores(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = _reader(model.letters)
+        read = _reader(model.letters, model.known, model.costs)
         for batch in batches:
             for start, texts in pieces(batch.column(1)):
                 of, words = _features(texts, model.letters, read)

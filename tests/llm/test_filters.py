@@ -115,6 +115,8 @@ def test_toxicity_sees_through_disguise(spark):
         rows.append((i, " ".join(words)))
         labels.append((i, int(toxic)))
     rows += [(900, "you are an 1diot and a m0ron"), (901, "what an i d i o t today"), (902, "moooooron said"), (903, None), (904, "")]
+    hidden = ["you are a m o r o n", "t h e m o r o n w a l k s", "an i d i o t i n r a i n", "such an idio7", "an idioot said", "a morron said"]
+    rows += [(910 + i, text) for i, text in enumerate(hidden)] + [(950, "t h e r i v e r r u n s p a s t o l d m i l l s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     known = spark.createDataFrame(labels, "doc_id long, toxic int")
     letters = character_model(docs)
@@ -123,4 +125,5 @@ def test_toxicity_sees_through_disguise(spark):
     got = {r.doc_id: r.score for r in score(docs, model).collect()}
     assert all((got[i] >= 0.7) == bool(t) for i, t in labels)
     assert min(got[i] for i in (900, 901, 902)) >= 0.7 and 0 <= got[903] < 0.5
+    assert [text for i, text in enumerate(hidden) if got[910 + i] < 0.7] == [] and got[950] < 0.5
     assert {903, 904} <= {r.doc_id for r in drop_toxic(docs, known).collect()}

@@ -23,21 +23,31 @@ from conciliar.llm.hashing import mix, pieces
 from conciliar.llm.linking import link_buckets
 from conciliar.llm.storage import stored
 
-#: Bytes in a shingle: as many as fit a 64-bit integer, so distinct shingles never collide.
-SHINGLE = 8
+#: Characters in a shingle: few, so that one changed character costs a short line little of its similarity.
+SHINGLE = 5
+#: Bits per character where shingles are packed; only those with characters from U+1000 on are hashed.
+PACKED = 12
 #: Lines of similarity 0.8 meet in a bucket with probability 1 - (1 - 0.8**4)**10 = 0.995 at least.
 BANDS, ROWS, BINS = 10, 4, 64
 
 
 def _line_shingles(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All shingles of ``lines`` and each line's number of them; short lines are padded to one."""
-    lines = [x.ljust(SHINGLE, b"\0") for x in lines]
-    data = b"".join(lines)
-    packed = np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
-    size = np.array([len(x) for x in lines])
+    texts = [x.decode("utf-8", "replace").ljust(SHINGLE, "\0") for x in lines]
+    code = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
+    parts = [code[i:len(code) - SHINGLE + 1 + i] for i in range(SHINGLE)]
+    value = np.zeros(len(parts[0]), np.uint64)
+    for i, part in enumerate(parts):
+        value |= part << np.uint64(PACKED * i)
+    wide = np.flatnonzero(np.logical_or.reduce([part >> np.uint64(PACKED) > 0 for part in parts]))
+    hashed = np.zeros(len(wide), np.uint64)
+    for part in parts:
+        hashed = mix(hashed * np.uint64(3) + part[wide])
+    value[wide] = hashed | np.uint64(1 << 63)  # packed ones have no such bit
+    size = np.array([len(x) for x in texts])
     number = size - SHINGLE + 1
     skip = np.cumsum(size) - size - (np.cumsum(number) - number)
-    return packed[np.arange(int(number.sum())) + np.repeat(skip, number)], number
+    return value[np.arange(int(number.sum())) + np.repeat(skip, number)], number
 
 
 def line_keys(lines: list[bytes]) -> np.ndarray:

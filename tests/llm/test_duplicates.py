@@ -106,8 +106,8 @@ def test_line_duplicates(docs, texts, nothing):
     lines = [(i, n, line) for i, t in sorted(texts.items()) for n, line in enumerate((t or "").split("\n")) if line.strip()]
     sets = {}
     for _, _, line in lines:
-        data = line.encode().ljust(8, b"\0")
-        sets[line] = {data[k:k + 8] for k in range(len(data) - 7)}
+        data = line.ljust(5, "\0")
+        sets[line] = {data[k:k + 5] for k in range(len(data) - 4)}
     groups = Groups(sets)
     for a in sets:
         for b in sets:
@@ -129,6 +129,15 @@ def test_line_duplicates(docs, texts, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_with_one_typo_are_linked(spark):
+    # Made-up lines of 56 different characters, one changed in the middle.
+    for first in (0x41, 0x410, 0x4E00):
+        line = "".join(chr(first + i) for i in range(56))
+        rows = [(1, line), (2, line[:28] + "?" + line[29:]), (3, line[::-1])]
+        got = line_counts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 1, 3: 0}
+
+
 def test_repeated_bytes(docs, texts, nothing):
     seen, want = {}, {}
     for i, t in sorted(texts.items()):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conciliar.llm import (decontamination, line_duplicates, mixing, near_duplicates as near, repeated_bytes,
-                           repeated_passages, surrogates, toxicity, url_templates, vector_duplicates)
+from conciliar.llm import (decontamination, line_duplicates, merge_tokens, mixing, near_duplicates as near,
+                           repeated_bytes, repeated_passages, surrogates, toxicity, url_templates, vector_duplicates)
 
 #: (host, path, verdict) of the sites' own rules.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -73,3 +75,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that a 50-byte string of an earlier document covers."""
     return repeated_bytes.drop_repeated_bytes(_read(spark, folder, "documents"), 50).drop("kept")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the text decoded from them."""
+    model = merge_tokens.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    tokens = merge_tokens.decode(merge_tokens.encode(_read(spark, folder, "documents"), model), model)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                         F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")

@@ -1,11 +1,13 @@
 """Mine hard negatives: vectors of other labels that come close to an anchor's positives.
 
 Vectors are turned by a random rotation and described by one-bit codes: the signs of the
-turned vector, then of what is left of it, and so on.  Each code is stored with its
-alignment, the length of the vector along the code, and the last remainder with its length.
-Bit counts between two vectors' codes estimate their product; by the inequality of Cauchy
-and Schwarz the remainders bound the error, so every product lies in a known interval.
-Only pairs whose interval reaches the wanted places are scored, in whole numbers.
+turned vector, then of what half, a quarter, ... of its largest component leave.  Their sum,
+each code half as heavy as the one before, is the code vector; stored with it are its
+alignment with the vector and the length of the remainder, which stands at a right angle
+to it.  Bit counts between two vectors' codes give the product of their code vectors; by the
+inequality of Cauchy and Schwarz the remainders bound the rest, so every product lies in a
+known interval.  Only pairs whose interval reaches the wanted places are scored, in whole
+numbers.
 
 Anchors meet all vectors in blocks; only the best of a block leave it.
 """
@@ -24,7 +26,7 @@ from conciliar.llm.storage import stored
 
 CODES = 6
 BLOCK = 8192
-_AT_ONCE = 1 << 20  # pairs compared at once
+_AT_ONCE = 1 << 16  # pairs compared at once
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -33,17 +35,21 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(size).standard_normal((bits, bits)))[0][:size]
 
 
-def describe(whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes (vector, code, word of 64 bits), their alignments, and the remainder's length."""
-    rest = whole @ _rotation(whole.shape[1])
-    codes, along = [], []
-    for _ in range(CODES):
+def describe(whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes (vector, code, word of 64 bits), alignment, and lengths of the aligned code vector and the remainder."""
+    turned = whole @ _rotation(whole.shape[1])
+    step = np.abs(turned).max(1, keepdims=True) / 2
+    rest, codes, vector = turned, [], np.zeros_like(turned)
+    for i in reversed(range(CODES)):
         positive = rest > 0
-        length = np.abs(rest).mean(1)
         codes.append(np.packbits(positive, axis=1).view(np.uint64))
-        along.append(length)
-        rest = rest - np.where(positive, length[:, None], -length[:, None])
-    return np.stack(codes, 1), np.stack(along, 1), np.linalg.norm(rest, axis=1)
+        sign = np.where(positive, 1.0, -1.0)
+        vector += 2**i * sign
+        rest = rest - step * sign
+        step = step / 2
+    along = (turned * vector).sum(1) / (vector**2).sum(1)
+    vector *= along[:, None]
+    return np.stack(codes, 1), along, np.linalg.norm(vector, axis=1), np.linalg.norm(turned - vector, axis=1)
 
 
 def _index(scale: int):
@@ -55,33 +61,33 @@ def _index(scale: int):
                 x = np.floor(scale * part.column("embedding").flatten().to_numpy().astype(float)).reshape(-1, size)
                 if size * np.abs(x).max() ** 2 >= 2**63:
                     raise ValueError("products of these vectors exceed 64 bits")
-                codes, along, rest = describe(x)
+                codes, *lengths = describe(x)
                 lists = [pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * (a.size // len(x)), a.ravel())
-                         for a in (x.astype(np.int64), codes.view(np.int64), along)]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("vec_id", "label", "size")), *lists, pa.array(rest)],
-                                                 ["vec_id", "label", "size", "whole", "codes", "along", "rest"])
+                         for a in (x.astype(np.int64), codes.view(np.int64))]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("vec_id", "label", "size")), *lists, *map(pa.array, lengths)],
+                                                 ["vec_id", "label", "size", "whole", "codes", "along", "coded", "rest"])
     return run
 
 
 class Side(NamedTuple):
     """The indexed vectors of one side of a block."""
 
-    ids: np.ndarray
+    vec_id: np.ndarray
     label: np.ndarray
     whole: np.ndarray
     codes: np.ndarray
     along: np.ndarray
+    coded: np.ndarray
     rest: np.ndarray
-    norm: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table) -> Side:
+        columns = {name: table.column(name).combine_chunks() for name in cls._fields}
+        for name in ("whole", "codes"):
+            columns[name] = columns[name].flatten()
+        side = cls(**{name: column.to_numpy() for name, column in columns.items()})
         n = table.num_rows
-        column = lambda name: table.column(name).combine_chunks()
-        wide = lambda name: column(name).flatten().to_numpy().reshape(n, -1)
-        whole = wide("whole")
-        return cls(column("vec_id").to_numpy(), column("label").to_numpy(), whole, wide("codes").view(np.uint64).reshape(n, CODES, -1),
-                   wide("along"), column("rest").to_numpy(), np.linalg.norm(whole.astype(float), axis=1))
+        return side._replace(whole=side.whole.reshape(n, -1), codes=side.codes.view(np.uint64).reshape(n, CODES, -1))
 
     def part(self, rows: slice) -> Side:
         return Side(*(column[rows] for column in self))
@@ -89,35 +95,43 @@ class Side(NamedTuple):
 
 def intervals(a: Side, x: Side) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of the products of all ``a`` with all ``x``."""
-    guess = np.zeros((len(a.ids), len(x.ids)))
     words = a.codes.shape[2]
-    for i in range(CODES):
-        for j in range(CODES):
-            apart = sum(np.bitwise_count(a.codes[:, i, w, None] ^ x.codes[None, :, j, w]).astype(np.int32) for w in range(words))
-            guess += (64 * words - 2 * apart) * (a.along[:, i, None] * x.along[None, :, j])
-    # <a, x> - guess = <a, rest of x> + <rest of a, x without its rest>, and some rounding.
-    error = a.norm[:, None] * x.rest + a.rest[:, None] * (x.norm + x.rest) + 1e-9 * a.norm[:, None] * x.norm + 1e-9
+    guess = np.full((len(a.vec_id), len(x.vec_id)), 64.0 * words * (2**CODES - 1) ** 2)
+    for weight in range(2 * CODES - 1):  # pairs of codes of equal weight
+        apart = np.zeros(guess.shape, np.uint32)
+        for i in range(max(0, weight - CODES + 1), min(weight, CODES - 1) + 1):
+            for w in range(words):
+                apart += np.bitwise_count(a.codes[:, i, w, None] ^ x.codes[None, :, weight - i, w])
+        guess -= 2.0 ** (2 * CODES - 1 - weight) * apart
+    guess *= a.along[:, None]
+    guess *= x.along
+    error = a.coded[:, None] * x.rest + a.rest[:, None] * (x.coded + x.rest)
+    error += 1e-9 * (a.coded + a.rest)[:, None] * (x.coded + x.rest) + 1e-9  # rounding
     return guess - error, guess + error
 
 
-def _best(k: int, a: Side, x: Side, low: np.ndarray, high: np.ndarray, sure: np.ndarray, possible: np.ndarray,
-          wanted=lambda row, score: np.ones(len(row), bool)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row of a, row of x, score) of each a's ``k`` best ``wanted`` vectors; ties go to the smaller id.
+def _candidates(k: int, low: np.ndarray, high: np.ndarray, sure: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    """Pairs that may be among their row's ``k`` best wanted ones.
 
     ``sure`` marks pairs that are wanted by their interval, ``possible`` those that may be.
     """
-    if low.shape[1] > k:
-        certain = np.where(sure, low, -np.inf)
-        possible = possible & (high >= np.partition(certain, -k, axis=1)[:, -k, None])
-    row, col = np.nonzero(possible)
-    score = np.concatenate([np.einsum("ij,ij->i", a.whole[row[s:s + _AT_ONCE]], x.whole[col[s:s + _AT_ONCE]])
-                            for s in range(0, max(1, len(row)), _AT_ONCE)])
-    keep = wanted(row, score)
-    row, col, score = row[keep], col[keep], score[keep]
-    order = np.lexsort((x.ids[col], -score, row))
-    row, col, score = row[order], col[order], score[order]
-    first = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return row[first], col[first], score[first]
+    if low.shape[1] <= k:
+        return possible
+    certain = np.where(sure, low, -np.inf)
+    return possible & (high >= np.partition(certain, -k, axis=1)[:, -k, None])
+
+
+def _scores(a: Side, x: Side, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, score) of the marked pairs, each row's best first, ties by smaller id."""
+    row, col = np.nonzero(pairs)
+    score = np.einsum("ij,ij->i", a.whole[row], x.whole[col])
+    order = np.lexsort((x.vec_id[col], -score, row))
+    return row[order], col[order], score[order]
+
+
+def _first(k: int, row: np.ndarray) -> np.ndarray:
+    """Marks the first ``k`` places of every value of the sorted ``row``."""
+    return np.arange(len(row)) - np.searchsorted(row, row) < k
 
 
 def _chunks(anchors: pa.Table, vectors: pa.Table):
@@ -125,8 +139,8 @@ def _chunks(anchors: pa.Table, vectors: pa.Table):
     if not anchors.num_rows or not vectors.num_rows:
         return
     a, x = Side.of(anchors), Side.of(vectors)
-    step = max(1, _AT_ONCE // len(x.ids))
-    for start in range(0, len(a.ids), step):
+    step = max(1, _AT_ONCE // len(x.vec_id))
+    for start in range(0, len(a.vec_id), step):
         part = a.part(slice(start, start + step))
         yield start, part, x, *intervals(part, x)
 
@@ -135,9 +149,10 @@ def _positives(k: int):
     def run(anchors: pa.Table, vectors: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64),) * 3]
         for _, a, x, low, high in _chunks(anchors, vectors):
-            same = (a.label[:, None] == x.label) & (a.ids[:, None] != x.ids)
-            row, col, score = _best(k, a, x, low, high, same, same)
-            out.append((a.ids[row], x.ids[col], score))
+            same = (a.label[:, None] == x.label) & (a.vec_id[:, None] != x.vec_id)
+            row, col, score = _scores(a, x, _candidates(k, low, high, same, same))
+            best = _first(k, row)
+            out.append((a.vec_id[row[best]], x.vec_id[col[best]], score[best]))
         return pa.table(dict(zip(("anchor_id", "positive_id", "positive_score"), map(np.concatenate, zip(*out)))))
     return run
 
@@ -146,17 +161,23 @@ def _negatives(k: int, least: int, most: int):
     def run(anchors: pa.Table, vectors: pa.Table) -> pa.Table:
         out = [(np.zeros(0, np.int64),) * 5]
         for start, a, x, low, high in _chunks(anchors, vectors):
-            positives = anchors.column("positives").slice(start, len(a.ids)).to_pylist()
+            positives = anchors.column("positives").slice(start, len(a.vec_id)).to_pylist()
             other = a.label[:, None] != x.label
+            wanted, pairs = [], np.zeros(other.shape, bool)
             for place in range(max(map(len, positives))):
                 # Anchors with fewer positives get a range that holds nothing.
                 ids, scores = (np.array([p[place][f] if place < len(p) else -1 for p in positives]) for f in ("positive_id", "positive_score"))
-                bottom, top = least * scores[:, None], most * scores[:, None]
-                sure = other & (100 * low >= bottom) & (100 * high <= top)
-                possible = other & (100 * high >= bottom) & (100 * low <= top) & (bottom <= top)
-                within = lambda row, score: (bottom[row, 0] <= 100 * score) & (100 * score <= top[row, 0])
-                row, col, score = _best(k, a, x, low, high, sure, possible, within)
-                out.append((a.ids[row], ids[row], x.ids[col], scores[row], score))
+                bottom, top = least * scores, most * scores
+                under, over = bottom[:, None] / 100, top[:, None] / 100
+                pairs |= _candidates(k, low, high, other & (low >= under) & (high <= over),
+                                     other & (high >= under) & (low <= over) & (under <= over))
+                wanted.append((ids, scores, bottom, top))
+            row, col, score = _scores(a, x, pairs)
+            for ids, scores, bottom, top in wanted:
+                fits = np.flatnonzero((bottom[row] <= 100 * score) & (100 * score <= top[row]))
+                fits = fits[_first(k, row[fits])]
+                r = row[fits]
+                out.append((a.vec_id[r], ids[r], x.vec_id[col[fits]], scores[r], score[fits]))
         names = ("anchor_id", "positive_id", "negative_id", "positive_score", "negative_score")
         return pa.table(dict(zip(names, map(np.concatenate, zip(*out)))))
     return run
@@ -194,7 +215,7 @@ def mine_negatives(vectors: DataFrame, anchors: F.Column, positives: int = 5, ne
             .agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "embedding")).alias("v"))
             .select("vec_id", "v.*", F.size("v.embedding").alias("size")))
     indexed = stored(rows.mapInArrow(_index(scale), "vec_id long, label long, size int, whole array<long>, codes array<long>, "
-                                     "along array<double>, rest double"), "indexed-vectors")
+                                     "along double, coded double, rest double"), "indexed-vectors")
     chosen = indexed.where(anchors).toDF(*indexed.columns)
 
     def first(found: DataFrame, k: int, name: str, *keys: str) -> DataFrame:

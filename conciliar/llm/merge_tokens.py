@@ -6,8 +6,8 @@ pair is merged and its new neighbours join the agenda, until none is left.  Piec
 the blank mark only at their start, so the parts of a text between blanks are merged
 apart from each other, and a part met before is not merged again.
 
-Every text is also encoded by the sentencepiece library, batch by batch, and
-``agrees`` tells whether both give the same ids.  A null text counts as empty.
+Every new part is also encoded by the sentencepiece library, batch by batch, and
+``agrees`` tells whether both give the same ids for all parts of a text.  A null text counts as empty.
 Repeated rows each give a row; columns other than ``doc_id`` and ``text`` are left out.
 """
 
@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from conciliar.llm.hashing import pieces
 
 BLANK = "▁"
-#: Merged parts that a task remembers before it starts anew, and their longest length.
+#: Merged parts that a task remembers before it starts anew, and the longest of them.
 REMEMBERED = 500_000
-LONGEST_REMEMBERED = 64
+SHORT = 40
+_NONE = float("inf")
 
 
 class Merger(dict):
@@ -38,30 +39,67 @@ class Merger(dict):
         super().__init__()
         ids = range(library.get_piece_size())
         own = [i for i in ids if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
+        self.library = library
         self.piece = {library.id_to_piece(i): i for i in own}
-        self.score = {library.id_to_piece(i): -library.get_score(i) for i in own}
+        self.cost = {library.id_to_piece(i): -library.get_score(i) for i in own}
         self.byte = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not all(map(library.is_byte, self.byte)) or any(map(library.is_unused, ids)):
             raise ValueError("the vocabulary needs a piece for every byte and no unused pieces")
         inner_blank = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.piece)
         self.parts = re.compile(r"(?s).+" if inner_blank else f"{BLANK}*[^{BLANK}]+|{BLANK}+").findall
+        self.fresh: list[str] = []
+        self.wrong: set[str] = set()
 
-    def encode(self, normal: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.parts(normal))))
-
-    def __missing__(self, part: str) -> list[int]:
-        found = self._merge(part)
-        if len(self) >= REMEMBERED:
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """Ids of every text, and whether the library agrees."""
+        if len(self) > REMEMBERED:
             self.clear()
-        if len(part) <= LONGEST_REMEMBERED:
+        split = [self.parts(self.library.normalize(t)) for t in texts]
+        ids = [list(chain.from_iterable(map(self.__getitem__, parts))) for parts in split]
+        # The library puts a blank before a text, so the part's own first one is left out.
+        fresh = [p for p in self.fresh if p != BLANK]
+        for part, theirs in zip(fresh, self.library.encode([p[1:] for p in fresh], num_threads=1)):
+            if tuple(theirs) != (self.get(part) or self._merge(part)):
+                self.wrong.add(part)
+        self.fresh.clear()
+        return ids, [self.wrong.isdisjoint(parts) if self.wrong else True for parts in split]
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        self.fresh.append(part)
+        found = self._merge(part)
+        if len(part) <= SHORT:
             self[part] = found
         return found
 
-    def _merge(self, part: str) -> list[int]:
-        score, symbols = self.score, list(part)
+    def _merge(self, part: str) -> tuple[int, ...]:
+        symbols = self._merge_short(part) if len(part) <= SHORT else self._merge_long(part)
+        try:
+            return tuple(map(self.piece.__getitem__, symbols))
+        except KeyError:  # characters without a piece are spelled in bytes
+            spelled = ((self.piece[s],) if s in self.piece else map(self.byte.__getitem__, s.encode()) for s in symbols)
+            return tuple(chain.from_iterable(spelled))
+
+    def _merge_short(self, part: str) -> list[str]:
+        """Keep the agenda as a plain list of the costs of all neighbours."""
+        cost, symbols = self.cost.get, list(part)
+        agenda = [cost(a + b, _NONE) for a, b in zip(part, part[1:])]
+        while agenda and (least := min(agenda)) != _NONE:
+            i = agenda.index(least)
+            merged = symbols[i] + symbols.pop(i + 1)
+            symbols[i] = merged
+            del agenda[i]
+            if i:
+                agenda[i - 1] = cost(symbols[i - 1] + merged, _NONE)
+            if i < len(agenda):
+                agenda[i] = cost(merged + symbols[i + 1], _NONE)
+        return symbols
+
+    def _merge_long(self, part: str) -> list[str]:
+        """Keep the agenda as a heap, so that the time hardly grows faster than the part."""
+        cost, symbols = self.cost, list(part)
         end = len(symbols)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        agenda = [(score[a + b], i, i + 1, a + b) for i, (a, b) in enumerate(zip(part, part[1:])) if a + b in score]
+        agenda = [(cost[a + b], i, i + 1, a + b) for i, (a, b) in enumerate(zip(part, part[1:])) if a + b in cost]
         heapq.heapify(agenda)
         while agenda:
             _, left, right, merged = heapq.heappop(agenda)
@@ -69,40 +107,29 @@ class Merger(dict):
             if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != len(merged):
                 continue
             symbols[left], symbols[right] = merged, ""
-            following = after[left] = after[right]
+            following, previous = after[right], before[left]
+            after[left] = following
             if following < end:
                 before[following] = left
-                pair = merged + symbols[following]
-                if pair in score:
-                    heapq.heappush(agenda, (score[pair], left, following, pair))
-            previous = before[left]
-            if previous >= 0:
-                pair = symbols[previous] + merged
-                if pair in score:
-                    heapq.heappush(agenda, (score[pair], previous, left, pair))
-        out = []
-        for symbol in filter(None, symbols):
-            if symbol in self.piece:
-                out.append(self.piece[symbol])
-            else:
-                out.extend(self.byte[b] for b in symbol.encode())
-        return out
+                if (pair := merged + symbols[following]) in cost:
+                    heapq.heappush(agenda, (cost[pair], left, following, pair))
+            if previous >= 0 and (pair := symbols[previous] + merged) in cost:
+                heapq.heappush(agenda, (cost[pair], previous, left, pair))
+        return list(filter(None, symbols))
 
 
 def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        merger, end = Merger(library), [library.eos_id()]
+        merger, end = Merger(library), library.eos_id()
         for batch in batches:
             for start, texts in pieces(batch.column(1)):
-                texts = [t.decode() for t in texts]
-                ids = [merger.encode(library.normalize(t)) + end for t in texts]
-                check = library.encode(texts, add_eos=True, num_threads=1)
-                offsets = np.cumsum([0] + [len(i) for i in ids], dtype=np.int32)
-                flat = np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1])
+                ids, agrees = merger.encode([t.decode() for t in texts])
+                offsets = np.cumsum([0] + [len(i) + 1 for i in ids], dtype=np.int32)
+                flat = np.fromiter(chain.from_iterable(chain(i, (end,)) for i in ids), np.int32, offsets[-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.ListArray.from_arrays(offsets, flat),
-                     pa.array([a == b for a, b in zip(ids, check)])], ["doc_id", "ids", "agrees"])
+                    [batch.column(0).slice(start, len(texts)), pa.ListArray.from_arrays(offsets, flat), pa.array(agrees)],
+                    ["doc_id", "ids", "agrees"])
     return run
 
 
@@ -111,8 +138,8 @@ def _decode(model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
             columns = {name: batch.column(name) for name in batch.schema.names}
-            columns["decoded"] = pa.array([library.decode(i.as_py() or []) for i in batch.column("ids")], pa.string())
-            yield pa.RecordBatch.from_pydict(columns)
+            decoded = [library.decode(i.values.to_numpy().tolist()) if i.is_valid else "" for i in batch.column("ids")]
+            yield pa.RecordBatch.from_pydict(columns | {"decoded": pa.array(decoded, pa.string())})
     return run
 
 

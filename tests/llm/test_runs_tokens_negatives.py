@@ -122,9 +122,9 @@ def test_hard_negatives(spark, monkeypatch, size, block):
 def test_intervals_hold_the_product():
     rng = np.random.default_rng(1)
     whole = np.concatenate([rng.integers(-300, 300, (50, 70)), np.zeros((1, 70), np.int64), np.full((1, 70), 5)])
-    codes, along, rest = describe(whole.astype(float))
-    side = Side(np.arange(52), np.zeros(52), whole, codes, along, rest, np.linalg.norm(whole.astype(float), axis=1))
+    side = Side(np.arange(52), np.zeros(52), whole, *describe(whole.astype(float)))
     low, high = intervals(side, side)
     product = whole @ whole.T
     assert (low <= product).all() and (product <= high).all()
-    assert (high - low).mean() < 0.6 * (side.norm[:, None] * side.norm).mean()
+    norm = np.linalg.norm(whole, axis=1)
+    assert (high - low).mean() < 0.15 * (norm[:, None] * norm).mean()

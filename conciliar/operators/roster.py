@@ -108,17 +108,15 @@ def change_audit(typed: DataFrame, staff: DataFrame, hires: DataFrame,
     """One row per field whose roster value differs from the reference value.
 
     Files: committed regular and off-cycle rosters; the first row of each id.
-    Reference: the master row, or the new-hire row for ids not in the master;
-    the master is not updated, so a change stays visible in later periods.
+    Reference: the master row of active staff, and the row that a hire entered with, of
+    former staff too; the master is not updated, so a change stays visible in later periods.
     A null or empty value on either side is never a change.
     """
     files = attach_batch(typed.filter(F.col("nomina").isin(REGULAR, OFFCYCLE)), batches)
     firsts = first_row_per_id(files.drop("batch_fec_pago", "committed"),
                               keys=("source_file", "ctrl_idx"))
-    staff_ref = staff.select("id_empleado", *[F.col(f) for f in AUDITED_FIELDS])
-    hire_ref = hires.select("id_empleado", *AUDITED_FIELDS).join(
-        staff.select("id_empleado"), "id_empleado", "left_anti")
-    reference = staff_ref.unionByName(hire_ref)
+    reference = staff.filter("activo").select("id_empleado", *AUDITED_FIELDS).unionByName(
+        hires.select("id_empleado", *AUDITED_FIELDS))
     ref = reference.select("id_empleado", *[F.col(f).alias(f"_ref_{f}") for f in AUDITED_FIELDS])
     joined = firsts.join(ref, "id_empleado", "inner")
     pairs = F.array(*[F.struct(F.lit(f).alias("campo"),
@@ -242,6 +240,66 @@ def active_assignments(staff: DataFrame, as_of=None) -> DataFrame:
                        "num_cuenta", "sit_plaza_emp")
 
 
+SERVICE_FIELDS = ("id_unidad_adm", "id_universo", "id_puesto", "n_puesto", "id_nivel_salarial")
+
+
+def assignment_history(typed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Unbroken spans of committed regular periods that each employee spent in one assignment.
+
+    A field left empty keeps the employee's last value.  A span ends when a field changes or
+    the employee misses a period that has a roster.
+    """
+    files = attach_batch(typed.filter(F.col("nomina") == REGULAR), batches)
+    files = files.select("anio", "quincena", "row_no", "source_file", "id_empleado", *SERVICE_FIELDS)
+    # 24 periods a year: the only table that one task numbers.
+    periods = files.select("anio", "quincena").distinct().withColumn("_n", F.row_number().over(Window.orderBy("anio", "quincena")))
+    rows = first_row_per_id(files, keys=("anio", "quincena"), order=("row_no", "source_file")).join(periods, ["anio", "quincena"])
+    order = Window.partitionBy("id_empleado").orderBy("_n")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("id_empleado", "_n", F.concat_ws("-", "anio", "quincena").alias("_period"),
+                       F.struct(*[F.last(f, ignorenulls=True).over(so_far).alias(f) for f in SERVICE_FIELDS]).alias("_post"))
+    goes_on = (F.lag("_n").over(order) == F.col("_n") - 1) & F.lag("_post").over(order).eqNullSafe(F.col("_post"))
+    rows = rows.withColumn("_starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    spans = rows.withColumn("_span", F.sum("_starts").over(so_far)).groupBy("id_empleado", "_span", "_post").agg(
+        F.min("_period").alias("desde"), F.max("_period").alias("hasta"), F.count("*").alias("n_periodos"))
+    return spans.select("id_empleado", "desde", "hasta", "n_periodos", "_post.*")
+
+
+def master_changes(typed: DataFrame, staff: DataFrame, batches: DataFrame, periods: DataFrame,
+                   today=None) -> DataFrame:
+    """Master rows that committed regular and termination rosters add or change, whole.
+
+    An id of a regular roster that is not active enters, or comes back, with the values of
+    its first row there; an id of a termination roster leaves at the period's end (on
+    ``today`` where the calendar lacks the period) once it is in the master.  Staff who stay
+    active keep their row.  Several periods may come at once: an employee's events follow
+    each other in period order, hires before terminations.
+    """
+    files = attach_batch(typed.filter(F.col("nomina").isin(REGULAR, TERMINATION)), batches)
+    events = first_row_per_id(files.select("anio", "quincena", "nomina", "row_no", "source_file", "id_empleado"),
+                              keys=("anio", "quincena", "nomina"), order=("row_no", "source_file"))
+    leaves = F.col("nomina") == TERMINATION
+    events = events.join(staff.select("id_empleado", F.col("activo").alias("_was_active")), "id_empleado", "left")
+    order = Window.partitionBy("id_empleado").orderBy("anio", "quincena", leaves)
+    hired_before = F.max(~leaves).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    events = events.withColumn("_known", F.col("_was_active").isNotNull() | hired_before).filter("_known")
+    before = F.coalesce(~F.lag(leaves).over(order), F.col("_was_active"), F.lit(False))
+    moment = F.struct("anio", "quincena", leaves.alias("leaves"))
+    last = events.withColumn("_enters", ~leaves & ~before).groupBy("id_empleado").agg(
+        F.max(moment).alias("_last"),
+        F.max_by(F.struct("source_file", "row_no"), F.when(F.col("_enters"), moment)).alias("_row"))
+    ends = periods.groupBy("anio", "quincena").agg(F.max("fecha_fin").alias("_end"))
+    last = (last.filter(F.col("_row").isNotNull() | F.col("_last.leaves"))
+            .select("id_empleado", "_row.*", "_last.*").join(ends, ["anio", "quincena"], "left")
+            .select("id_empleado", "source_file", "row_no", (~F.col("leaves")).alias("_active"),
+                    F.when(F.col("leaves"), F.coalesce("_end", F.lit(today).cast("date"))).alias("_left")))
+    state = {"activo": "_active", "fecha_baja": "_left"}
+    values = [f"cast(`{state.get(c, c)}` as {t}) as `{c}`" for c, t in staff.dtypes]
+    entered = typed.join(last, ["source_file", "row_no", "id_empleado"]).selectExpr(*values).dropDuplicates(["id_empleado"])
+    left = staff.join(last.filter(F.col("row_no").isNull()).drop("source_file", "row_no"), "id_empleado").selectExpr(*values)
+    return entered.unionByName(left)
+
+
 def master_snapshots(typed: DataFrame, staff: DataFrame, batches: DataFrame,
                      periods: DataFrame, anio: int) -> DataFrame:
     """The employee master after each period of ``anio``: hires, then terminations.

@@ -46,10 +46,10 @@ def long_statement_movements(statement_lines: DataFrame) -> DataFrame:
     """Movements assembled from fixed-width Latin-1 statement lines.
 
     A line whose first field is an ISO date opens a movement.  For transfer
-    codes 212 and 213 the undated lines up to the next movement carry the
-    payee account ('CUENTA:') and name ('NOM BENEF:'; for 213 'CONCEPTO:'
-    wins on the same line); the last value wins.  Other undated lines are
-    ignored.  Each line is tied to its movement by a distributed forward fill
+    codes 212 and 213 the concept field of the undated lines up to the next movement
+    carries the payee account ('CUENTA:') and name ('NOM BENEF:'; for 213 'CONCEPTO:'
+    wins on the same line); the last value wins.  Text beyond that field and other
+    undated lines are ignored.  Each line is tied to its movement by a distributed forward fill
     of the opening line number, so a large file is not scanned by one task.
     """
     text = statement_lines.select(
@@ -82,9 +82,9 @@ def long_statement_movements(statement_lines: DataFrame) -> DataFrame:
 
     extra = lines.filter(F.col("_opens").isNull() & F.col("_movement").isNotNull()).select(
         "source_file", "line_no", F.col("_movement").alias("line_no_head"),
-        trim_blanks(text_after_tag(trim_blanks("text"), "CUENTA:")).alias("_cuenta"),
-        trim_blanks(text_after_tag(trim_blanks("text"), "NOM BENEF:")).alias("_benef"),
-        trim_blanks(text_after_tag(trim_blanks("text"), "CONCEPTO:")).alias("_concepto"))
+        trim_blanks(text_after_tag(fields["concepto"], "CUENTA:")).alias("_cuenta"),
+        trim_blanks(text_after_tag(fields["concepto"], "NOM BENEF:")).alias("_benef"),
+        trim_blanks(text_after_tag(fields["concepto"], "CONCEPTO:")).alias("_concepto"))
     codes = heads.select("source_file", F.col("line_no").alias("line_no_head"), "codigo")
     extra = extra.join(codes, ["source_file", "line_no_head"]).filter(
         F.col("codigo").isin(*PAYEE_DETAIL_CODES))

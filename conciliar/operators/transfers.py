@@ -91,8 +91,8 @@ def transfer_load_check(transfer_rows: DataFrame, staff: DataFrame, batches: Dat
     return judged.select("source_file", F.explode(F.array_compact(codes)).alias("codigoerror"))
 
 
-def decide_transfer_files(transfer_rows: DataFrame, staff: DataFrame,
-                          batches: DataFrame) -> DataFrame:
+def decide_transfer_files(transfer_rows: DataFrame, staff: DataFrame, batches: DataFrame,
+                          controls: DataFrame | None = None) -> DataFrame:
     """Load decision of each transfer file, taken in (anio, quincena, source_file) order.
 
     A file is accepted when it passes the width, payroll and head-count checks
@@ -102,6 +102,9 @@ def decide_transfer_files(transfer_rows: DataFrame, staff: DataFrame,
     file sharing its period or totals is decided.  Each round aggregates per
     period and per totals (no pairwise comparison) and the earliest undecided
     file is always decided, so the rounds end; in practice after two or three.
+
+    ``controls`` (anio, quincena and the four totals) holds files accepted by earlier
+    runs; they precede all others and are not returned.
     """
     facts = _file_facts(transfer_rows, staff, batches)
     facts = number_rows(facts, ["anio", "quincena", "source_file"], name="_pos",
@@ -109,6 +112,10 @@ def decide_transfer_files(transfer_rows: DataFrame, staff: DataFrame,
     eligible = ~(F.col("bad_width") | F.col("no_payroll") | F.col("too_many"))
     # state: 1 accepted, 0 rejected, null undecided (only eligible files start undecided).
     state = facts.withColumn("_state", F.when(eligible, F.lit(None)).otherwise(F.lit(0)))
+    if controls is not None:
+        stored = controls.select("anio", "quincena", *TOTALS, F.lit(0).cast("long").alias("_pos"), F.lit(1).alias("_state"),
+                                 *[F.lit(False).alias(c) for c in ("bad_width", "no_payroll", "too_many")])
+        state = state.unionByName(stored, allowMissingColumns=True)
     state = cut_lineage(state)
     while state.filter(F.col("_state").isNull()).limit(1).count() > 0:
         elig = state.filter(eligible)
@@ -137,7 +144,8 @@ def decide_transfer_files(transfer_rows: DataFrame, staff: DataFrame,
             .when(F.col("too_many"), F.lit(ERR_TOO_MANY_KNOWN))
             .when(F.col("_t_acc") < F.col("_pos"), F.lit(ERR_SAME_TOTALS))
             .otherwise(F.lit(0)))
-    return final.select("source_file", "anio", "quincena", code.alias("codigoerror"),
+    return final.filter(F.col("_pos") > 0).select(
+                        "source_file", "anio", "quincena", code.alias("codigoerror"),
                         "total_empleados", "total_monto", "total_descs", "total_no_emp",
                         "monto_no_emp")
 

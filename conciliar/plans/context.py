@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from conciliar.operators import cheques as chq
 from conciliar.operators import contractors as con
@@ -20,11 +21,14 @@ class Payroll:
     """Typed and derived payroll and bank tables of one folder.
 
     Each property is a lazy DataFrame; properties used by several steps of a
-    job are defined once here so that the plan shares them.
+    job are defined once here so that the plan shares them.  ``pay_year`` narrows the
+    pay amounts to the files of one year before anything is aggregated, so that the scan
+    leaves other years out; hires still come from all years.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, pay_year: int | None = None):
         self.spark = spark
+        self.pay_year = pay_year
         self.t = TableFolder(spark, tables_dir)
 
     # payroll side
@@ -32,6 +36,16 @@ class Payroll:
     def typed(self) -> DataFrame:
         return ros.type_roster(self.t.roster_rows)
 
+    @cached_property
+    def paid_rosters(self) -> DataFrame:
+        return self.typed if self.pay_year is None else self.typed.filter(F.col("anio") == self.pay_year)
+
+    @cached_property
+    def names(self) -> DataFrame:
+        """Surnames and first name of every employee, new hires included."""
+        fields = ("apellido_1", "apellido_2", "nombre")
+        return ros.assignments(self.t.staff, ros.new_hires(self.typed, self.t.staff, self.t.payroll_batches, fields), fields)
+
     @cached_property
     def hires(self) -> DataFrame:
         return ros.new_hires(self.typed, self.t.staff, self.t.payroll_batches)
@@ -47,7 +61,7 @@ class Payroll:
     @cached_property
     def amounts(self) -> DataFrame:
         """Net pay per committed batch and employee (no detail lines needed)."""
-        return pay.pay_amounts(self.typed, self.t.payroll_batches)
+        return pay.pay_amounts(self.paid_rosters, self.t.payroll_batches)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -61,7 +75,7 @@ class Payroll:
 
     @cached_property
     def totals_any_state(self) -> DataFrame:
-        amounts = pay.pay_amounts(self.typed, self.t.payroll_batches, committed_only=False)
+        amounts = pay.pay_amounts(self.paid_rosters, self.t.payroll_batches, committed_only=False)
         return pay.build_pay_totals(amounts, self.t.pay_lines, with_key=False)
 
     @cached_property

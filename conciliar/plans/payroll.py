@@ -65,7 +65,7 @@ def find_batches(spark: SparkSession, tables_dir: str, anio=None, quincena=None,
 def committed_pay_rows(spark: SparkSession, tables_dir: str, anio: int = 2024,
                        quincena: str | None = None, mes: str = "03") -> DataFrame:
     """Pay totals of committed batches for a year and a period or pay-date month."""
-    p = Payroll(spark, tables_dir)
+    p = Payroll(spark, tables_dir, pay_year=anio)
     return pay.committed_pay_rows(p.totals_any_state, p.t.payroll_batches, anio, quincena, mes)
 
 
@@ -176,6 +176,12 @@ def active_assignments(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     return ros.active_assignments(TableFolder(spark, tables_dir).staff, as_of)
 
 
+def assignment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's service record: spans of periods in the same unit, group, post and salary level."""
+    p = Payroll(spark, tables_dir)
+    return ros.assignment_history(p.typed, p.t.payroll_batches)
+
+
 def staff_master_snapshots(spark: SparkSession, tables_dir: str, anio: int = 2024) -> DataFrame:
     """The employee master after each period of the year's committed loads."""
     p = Payroll(spark, tables_dir)

@@ -22,18 +22,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a finished table stands at ``path``."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
-
-
-def add_missing(df: DataFrame, folder: str, name: str, key: str) -> None:
-    """Append the rows of ``df`` whose ``key`` the stored table ``{folder}/{name}.parquet`` lacks."""
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    if table_exists(df.sparkSession, path):
-        df = df.join(df.sparkSession.read.parquet(path).select(key).distinct(), key, "left_anti").select(*df.columns)
-    df.write.mode("append").parquet(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``, on whatever file system it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 class TableFolder:

@@ -5,8 +5,10 @@ import os
 import pytest
 
 from conciliar.operators import roster as ros
-from conciliar.plans import loads
+from conciliar.plans import bank_store, loads, payroll_store
 from conciliar.plans.context import Payroll
+from conciliar.sources.store import Run, Store
+from tests.helpers import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -14,28 +16,72 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_payroll_load_stopped_half_way_and_rerun_stores_every_row_once(spark, small, tmp_path, monkeypatch):
-    add, store = loads.add_missing, str(tmp_path)
+def tables_without(spark, folder, target, **kept):
+    """The tables of ``folder`` below ``target``; of the named ones only the rows that fit their condition."""
+    for name in os.listdir(folder):
+        table = name.removesuffix(".parquet")
+        if table in kept:
+            spark.read.parquet(f"{folder}/{name}").where(kept[table]).write.parquet(f"{target}/{name}")
+        else:
+            os.symlink(f"{folder}/{name}", f"{target}/{name}")
+    return str(target)
 
-    def stopping(df, folder, name, key):
-        if name == "earnings":
-            raise InterruptedError(name)
-        add(df, folder, name, key)
 
-    monkeypatch.setattr(loads, "add_missing", stopping)
+def test_loads_that_stop_or_get_more_files_later_store_every_row_once(spark, small, tmp_path, monkeypatch):
+    at_once = payroll_store.open_store(spark, small, f"{tmp_path}/once")
+    payroll_store.load(at_once, small)
+    expected = rows_of(payroll_store.contents(at_once, small))
+    assert {r[3] for r in expected} >= {"empleados_totales", "honorarios"}
+
+    (tmp_path / "early").mkdir()
+    early = tables_without(spark, small, tmp_path / "early", roster_rows="quincena < '16' or nomina <> 'Extraordinarios'",
+                           fee_workbook_rows="quincena < '20'")
+    store = payroll_store.open_store(spark, early, f"{tmp_path}/later")
+    write, written = Run.write, []
+
+    def stopping(run, table, rows, part):
+        written.append(table)
+        if table == "deducciones_empleado":
+            raise InterruptedError(table)
+        write(run, table, rows, part)
+
+    monkeypatch.setattr(Run, "write", stopping)
     with pytest.raises(InterruptedError):
-        loads.payroll_load(spark, small, store)
-    monkeypatch.setattr(loads, "add_missing", add)
-    out = loads.payroll_load(spark, small, store).collect()
-    loaded = {r.ctrl_idx for r in out if r.carga_completa}
-    read = lambda name: spark.read.parquet(f"{store}/{name}.parquet")
-    ledger = read("payroll_batches").collect()
-    assert loaded and {r.ctrl_idx for r in ledger if r.carga_completa} == loaded
-    assert len(ledger) == len({r.ctrl_idx for r in ledger}) == sum(r.ctrl_idx is not None for r in out)
-    totals = read("pay_totals")
-    assert {r.ctrl_idx for r in totals.select("ctrl_idx").distinct().collect()} == loaded
-    assert totals.count() == totals.select("ctrl_idx", "id_empleado").distinct().count()
-    assert read("earnings").count() > 0 and read("deductions").count() > 0
+        payroll_store.load(store, early)
+    monkeypatch.setattr(Run, "write", write)
+    assert "percepciones_empleado" in written and payroll_store.contents(store, early).count() == 0
+    payroll_store.load(store, early)
+    payroll_store.load(store, small)
+    assert rows_of(payroll_store.contents(store, small)) == expected
+    ledger = spark.read.parquet(f"{small}/payroll_batches.parquet")
+    ids = [r.ctrl_idx for r in store.read_keyed("payroll_batches", ledger.schema).collect()]
+    assert len(ids) == len(set(ids)) > ledger.count()
+
+
+def test_store_keeps_files_of_untouched_parts_and_ignores_unpublished_runs(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "id long, name string")
+    read = lambda: {tuple(r) for r in store.read_keyed("people", rows((1, "")).schema).collect()}
+    first = store.begin("first")
+    first.upsert("people", rows(*((i, "old") for i in range(100))), ["id"])
+    assert read() == set()
+    first.publish()
+    second = store.begin("second")
+    second.upsert("people", rows((7, "new"), (200, "new")), ["id"])
+    second.publish()
+    store.begin("stopped").upsert("people", rows((8, "lost")), ["id"])
+    assert read() == {(i, "new" if i == 7 else "old") for i in range(100)} | {(200, "new")}
+    parts = {p.name for p in (tmp_path / "people" / f"run={second.id}").glob("part=*")}
+    assert 1 <= len(parts) <= 2
+    assert store.is_done("second") and not store.is_done("stopped")
+
+
+def test_bank_files_offered_again_or_in_more_runs_store_the_same(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "odd")
+    once = rows_of(bank_store.bank_store_contents(spark, folder, runs=1, store_dir=f"{tmp_path}/a"))
+    assert once == rows_of(bank_store.bank_store_contents(spark, folder, runs=2, store_dir=f"{tmp_path}/b"))
+    loads.short_statement_load(spark, folder, f"{tmp_path}/b")
+    assert once == rows_of(bank_store.contents(Store(spark, f"{tmp_path}/b"), Payroll(spark, folder)))
 
 
 def test_batch_close_gives_every_request_its_own_id(spark, small):
@@ -43,12 +89,6 @@ def test_batch_close_gives_every_request_its_own_id(spark, small):
     assert len(ids) == len(set(ids)) == 86
 
 
-def test_short_statement_load_stores_each_new_movement_once(spark, data_root, tmp_path):
-    out = loads.short_statement_load(spark, os.path.join(data_root, "odd"), str(tmp_path))
-    new = sum(r.new_movements for r in out.collect())
-    assert spark.read.parquet(f"{tmp_path}/movements").count() == new
-
-
 def test_change_taken_back_leaves_the_master_as_it_was(spark, small):
     p = Payroll(spark, small)
     first = p.t.staff.limit(1).collect()[0]

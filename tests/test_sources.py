@@ -67,8 +67,9 @@ def test_statement_text_round_trip_and_assembly(spark):
         " " * 43 + "CUENTA: 001",
         " " * 43 + "NOM BENEF: PEÑA  CONCEPTO: PAGO",
         _line("2024-01-13", "2024-01-14", "2", "212", "PAGO INTERBANCARIO", "10.00", "", "8,990.00"),
-        " " * 43 + "CUENTA: 002",
+        " " * 43 + "CUENTA: 002".ljust(39) + "CUENTA: 999",  # text beyond the concept field
         " " * 43 + "NOM BENEF: PEÑA",
+        " " * 43 + "A NAME THAT FILLS ALL OF THE FIELD NOM BENEF: OTHER",
         _line("2024-01-15", "2024-01-15", "", "500", "Cheque Camara:0123", "", "", "8,990.00"),
         " " * 43 + "CUENTA: 003",
     ]
@@ -79,7 +80,7 @@ def test_statement_text_round_trip_and_assembly(spark):
     back = sorted((r["line_no"], bytes(r["line"]).decode("latin-1")) for r in landed.collect())
     assert back == list(enumerate(lines, start=1))
     mv = {r["line_no"]: r for r in stm.long_statement_movements(landed).collect()}
-    assert sorted(mv) == [2, 5, 8]
+    assert sorted(mv) == [2, 5, 9]
     assert (mv[2]["cuenta_pago"], mv[2]["nombre_benef"], str(mv[2]["cargo"])) == ("001", "PAGO", "1000.50")
     assert (mv[5]["cuenta_pago"], mv[5]["nombre_benef"]) == ("002", "PEÑA")
-    assert (mv[8]["movto"], mv[8]["cuenta_pago"], mv[8]["cheque"], str(mv[8]["abono"])) == (0, "", 123, "0.00")
+    assert (mv[9]["movto"], mv[9]["cuenta_pago"], mv[9]["cheque"], str(mv[9]["abono"])) == (0, "", 123, "0.00")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +60,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let jobs run inside drop their shuffle files as soon as they end.
+
+    For jobs whose result is written: nothing reads their shuffles again, and long jobs
+    of many steps would otherwise fill the executors' disks.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder.
 
@@ -65,7 +83,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint instead of from the start of a long lineage.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with freeing_shuffles(df.sparkSession):
+        return df.checkpoint(eager=True)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

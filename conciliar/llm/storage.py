@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from conciliar.session import scratch_folder
+from conciliar.session import freeing_shuffles, scratch_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,5 +14,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor costs only its own tasks.
     """
     path = scratch_folder(df.sparkSession, name)
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    with freeing_shuffles(df.sparkSession):
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -339,7 +339,7 @@ def master_snapshots(typed: DataFrame, staff: DataFrame, batches: DataFrame,
     activating = (F.col("_seq") == 0) & (
         (F.col("_prev") == 1) | (F.col("_prev").isNull() & ~F.coalesce("_s_activo", F.lit(False))))
     ev = ev.select("id_empleado", "_p", "_seq",
-                   F.when(activating, F.col("id_universo")).alias("_set_universo"),
+                   F.when(activating, F.struct("id_universo")).alias("_set_universo"),
                    activating.alias("_activating"),
                    F.when(F.col("_seq") == 1, F.col("fecha_fin")).alias("_baja"))
     # Skeleton: every period from the id's entry into the master.
@@ -349,7 +349,7 @@ def master_snapshots(typed: DataFrame, staff: DataFrame, batches: DataFrame,
     last_p = cal.agg(F.max("_p")).first()[0] or 0
     skeleton = entry.select("id_empleado", F.explode(F.sequence("_from", F.lit(last_p))).alias("_p"))
     skeleton = skeleton.join(F.broadcast(cal.select("_p")), "_p", "left_semi").select(
-        "id_empleado", "_p", F.lit(2).alias("_seq"), F.lit(None).cast("string").alias("_set_universo"),
+        "id_empleado", "_p", F.lit(2).alias("_seq"), F.lit(None).cast("struct<id_universo: string>").alias("_set_universo"),
         F.lit(None).cast("boolean").alias("_activating"), F.lit(None).cast("date").alias("_baja"))
     both = ev.unionByName(skeleton)
     fill = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -367,4 +367,5 @@ def master_snapshots(typed: DataFrame, staff: DataFrame, batches: DataFrame,
     out = state.join(F.broadcast(cal.select("_p", "quincena")), "_p")
     return out.select(F.lit(anio).cast("int").alias("anio"), "quincena", "id_empleado",
                       activo.alias("activo"), baja.alias("fecha_baja"),
-                      F.coalesce("_universo", "_s_universo").alias("id_universo"))
+                      F.when(F.col("_universo").isNotNull(), F.col("_universo.id_universo"))
+                      .otherwise(F.col("_s_universo")).alias("id_universo"))

@@ -12,6 +12,11 @@ from conciliar.operators import cheques as chq
 from conciliar.operators import transfers as trf
 from conciliar.operators.ledger import committed_batches
 from conciliar.plans.context import Payroll
+from conciliar.session import cut_lineage
+from conciliar.sources.store import Store
+
+#: The stored table of issued cheques.
+ISSUED = "issued_cheques"
 
 CHEQUE_REGISTER_CLEAN_SQL = """
 SELECT source_file, row_no,
@@ -84,9 +89,29 @@ def cheques_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.coalesce("n_without_transfer", F.lit(0)).cast("bigint").alias("n_without_transfer"))
 
 
-def cheque_issue(spark: SparkSession, tables_dir: str, start: int = 1000, today=None) -> DataFrame:
-    """Cheques numbered consecutively for payees without a bank."""
-    return Payroll(spark, tables_dir).issued(start, today or datetime.date.today())
+def cheque_issue(spark: SparkSession, tables_dir: str, start: int = 1000, today=None,
+                 store_dir: str | None = None) -> DataFrame:
+    """Cheques numbered consecutively for payees without a bank.
+
+    Given ``store_dir``, they are stored there once, however often the same start is asked
+    for.  A request that needs a number of a registered or stored cheque is refused whole.
+    """
+    p = Payroll(spark, tables_dir)
+    issued = p.issued(start, today or datetime.date.today())
+    if store_dir is None:
+        return issued
+    store, label = Store(spark, store_dir), f"cheques from {start}"
+    if not store.is_done(label):
+        issued = cut_lineage(issued)
+        stored = store.read(ISSUED, issued.schema).filter(F.col("estado") != chq.CANCELLED)
+        used = p.cheques_clean.select("num_cheque").unionByName(stored.select("num_cheque"))
+        clash = chq.cheque_range_clash(used, start, issued.count()).agg(F.min("num_cheque"), F.max("num_cheque")).first()
+        if clash[0] is not None:
+            raise ValueError(f"cheque numbers from {clash[0]} to {clash[1]} are in use")
+        run = store.begin(label)
+        run.write(ISSUED, issued, F.lit(start))
+        run.publish()
+    return store.read(ISSUED, issued.schema, spark.range(start, start + 1).withColumnRenamed("id", "part"))
 
 
 def cheque_range_check(spark: SparkSession, tables_dir: str, start: int = 1000) -> DataFrame:

@@ -28,6 +28,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a complete write has left partition folders at ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and any("=" in f.getPath().getName() for f in files.listStatus(target))
+
+
 class TableFolder:
     """Lazy access to the tables of one folder: ``TableFolder(spark, path).staff``."""
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conciliar.operators import reconcile as rec
 from conciliar.operators import statements as stm
 from conciliar.operators import transfers as trf
+from conciliar.sources.tables import has_partitions
 
 MOVEMENTS = "movements"
 TAGS = "deposit_tags"
@@ -22,13 +21,9 @@ def _path(store_dir: str, table: str) -> str:
 
 
 def _read_stored(spark: SparkSession, store_dir: str, table: str) -> DataFrame | None:
+    """The stored table, or None before its first complete write; any other failure is raised."""
     path = _path(store_dir, table)
-    if "://" not in path and not os.path.exists(path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if has_partitions(spark, path) else None
 
 
 def _replace_partitions(df: DataFrame, store_dir: str, table: str, partition_by: list[str]) -> None:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conciliar.operators import roster as ros
-from conciliar.plans import bank_store, loads, payroll_store
+from conciliar.plans import bank_store, cheques, loads, payroll_store
 from conciliar.plans.context import Payroll
 from conciliar.sources.store import Run, Store
 from tests.helpers import rows_of
@@ -84,6 +84,20 @@ def test_bank_files_offered_again_or_in_more_runs_store_the_same(spark, data_roo
     assert once == rows_of(bank_store.contents(Store(spark, f"{tmp_path}/b"), Payroll(spark, folder)))
 
 
+def test_cheques_are_issued_once_and_only_with_free_numbers(spark, small, tmp_path):
+    issue = lambda start: cheques.cheque_issue(spark, small, start, store_dir=str(tmp_path))
+    taken = Payroll(spark, small).cheques_clean.selectExpr("min(num_cheque)").first()[0]
+    with pytest.raises(ValueError, match=f"from {taken} to"):
+        issue(taken)
+    free = 10**9
+    first = rows_of(issue(free))
+    assert first and [r[0] for r in first] == list(range(free, free + len(first)))
+    assert rows_of(issue(free)) == first
+    with pytest.raises(ValueError, match=f"from {free + len(first) - 1} to"):
+        issue(free + len(first) - 1)
+    assert spark.read.parquet(f"{tmp_path}/{cheques.ISSUED}").count() == len(first)
+
+
 def test_batch_close_gives_every_request_its_own_id(spark, small):
     ids = [r.ctrl_idx for r in loads.batch_close(spark, small).collect()]
     assert len(ids) == len(set(ids)) == 86

@@ -10,8 +10,9 @@ reached, and an exact alignment confirms the distance.
 A window within ``k`` edits of an item of ``n`` words keeps at least n - 1 - 2k of its word
 pairs; windows with fewer are never embedded, which loses nothing.
 
-Case and punctuation don't matter.  Items of fewer than ``LEAST_WORDS`` words prove
-no leak and match nothing, as do null and empty texts.
+Case and punctuation don't matter.  Items of fewer than ``LEAST_WORDS`` words allow no edit
+and are looked up as they are.  Null and empty texts match nothing.  Repeated documents and
+items each give rows of their own.  Extra columns are ignored, or stay where documents are filtered.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conciliar.llm.hashing import mix, pieces, words_of
+from conciliar.llm.hashing import Words, mix, pieces, words_of
 
 EDITS = 0.2
 LEAST_WORDS = 5
@@ -98,21 +99,34 @@ class Items:
     classes: list[tuple[int, int]]  # (longest item, least pairs kept) of each length class
     keys: np.ndarray
     owners: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes of short items, and their owners
 
 
 def _pair_bits(words: np.ndarray) -> np.ndarray:
     return (mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
 
+def _runs(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the ``n`` words from each place on."""
+    out = np.zeros(max(0, len(words) - n + 1), np.uint64)
+    for i in range(n):
+        out = mix(out * np.uint64(3) + words[i:i + len(out)])
+    return out
+
+
 def index_items(ids: list, texts: list[str | None], edits: float = EDITS) -> Items:
     split = words_of([(t or "").encode() for t in texts], _BETWEEN)
     all_words = [split.hashes[a:b] for a, b in zip(split.first[:-1], split.first[1:])]
-    kept = [i for i, w in enumerate(all_words) if len(w) >= LEAST_WORDS]
+    kept = [i for i, w in enumerate(all_words) if len(w)]
     words = [all_words[i] for i in kept]
     bitmap = np.zeros(1 << _FILTER_BITS, bool)
     level = lambda n: round(math.log(n) / math.log(LENGTH_STEP))
     levels: dict[int, list[int]] = {}
+    brief: dict[int, list[int]] = {}
     for i, w in enumerate(words):
+        if len(w) < LEAST_WORDS:
+            brief.setdefault(len(w), []).append(i)
+            continue
         bitmap[_pair_bits(w)] = True
         levels.setdefault(level(len(w)), []).append(i)
     classes, keys, owners = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -126,7 +140,11 @@ def index_items(ids: list, texts: list[str | None], edits: float = EDITS) -> Ite
         owners.append(np.repeat(members, found.shape[1]))
     every, owner = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(every, kind="stable")
-    return Items([ids[i] for i in kept], words, bitmap, classes, every[order], owner[order])
+    short = {}
+    for n, members in brief.items():
+        value = np.concatenate([_runs(words[i], n) for i in members])
+        short[n] = np.sort(value), np.array(members)[np.argsort(value, kind="stable")]
+    return Items([ids[i] for i in kept], words, bitmap, classes, every[order], owner[order], short)
 
 
 def _windows(words: np.ndarray, first: np.ndarray, items: Items, edits: float) -> tuple[np.ndarray, ...]:
@@ -153,15 +171,32 @@ def _windows(words: np.ndarray, first: np.ndarray, items: Items, edits: float) -
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _find_short(split: Words, items: Items) -> list[tuple[int, int, int, int, int]]:
+    """Like ``find_items`` for the short items, at their first place in each text."""
+    out = []
+    for n, (hashes, owners) in items.short.items():
+        runs = _runs(split.hashes, n)
+        at = np.flatnonzero(np.isin(runs, hashes))
+        text = np.searchsorted(split.first, at, "right") - 1
+        inside = at + n <= split.first[text + 1]
+        at, text = at[inside], text[inside]
+        first = np.unique(np.stack([text.astype(np.uint64), runs[at]]), axis=1, return_index=True)[1]
+        for place, of in zip(at[first], text[first]):
+            begin, end = split.starts[place] - split.text_starts[of], split.ends[place + n - 1] - split.text_starts[of]
+            same = slice(*(np.searchsorted(hashes, runs[place], side) for side in ("left", "right")))
+            out += [(int(of), int(owner), int(begin), int(end), 0) for owner in owners[same]]
+    return out
+
+
 def find_items(texts: list[bytes], items: Items, edits: float = EDITS) -> list[tuple[int, int, int, int, int]]:
     """(text, item, first byte, byte after, edits) of each item's best place in each text that holds it."""
     split = words_of(texts, _BETWEEN)
-    words = split.hashes
+    words, out = split.hashes, _find_short(split, items)
     if len(words) < 2 or not items.classes:
-        return []
+        return out
     start, length, nominal = _windows(words, split.first, items, edits)
     if not len(start):
-        return []
+        return out
     keys = walk_keys(words, start, length, nominal)
     lo, hi = np.searchsorted(items.keys, keys, "left"), np.searchsorted(items.keys, keys, "right")
     text_of = np.searchsorted(split.first, start, "right") - 1
@@ -169,7 +204,6 @@ def find_items(texts: list[bytes], items: Items, edits: float = EDITS) -> list[t
     for row, column in zip(*np.nonzero(hi > lo)):
         for owner in items.owners[lo[row, column]:hi[row, column]]:
             near.setdefault((int(text_of[row]), int(owner)), set()).add(int(start[row]))
-    out = []
     for (text, owner), places in sorted(near.items()):
         item = items.words[owner]
         allowed, best, done = int(edits * len(item)), None, -1

@@ -96,7 +96,7 @@ def shingle_sets(texts: list[bytes], n: int) -> list[np.ndarray]:
     words, first = split.hashes, split.first
     runs = np.zeros(max(0, len(words) - n + 1), np.uint64)
     for i in range(n):
-        runs = mix(runs * np.uint64(3) + words[i:len(words) - n + 1 + i])
+        runs = mix(runs * np.uint64(3) + words[i:i + len(runs)])
     out = []
     for a, b in zip(first[:-1], first[1:]):
         if b - a >= n:

@@ -7,7 +7,8 @@ line stays, by document id and place in the text.
 
 Lines of white space only are never removed.  Lines shorter than a shingle are
 compared whole.  A null text has no lines.  Equal lines are told by a 64-bit hash
-of the line.  Documents with a null id keep their lines.
+of the line.  Documents with a null id keep their lines.  Repeated rows share their id and
+places, so their lines don't repeat each other.  Extra columns stay as they are.
 """
 
 from __future__ import annotations
@@ -124,8 +125,9 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     A document left with nothing but white space is dropped: all it said stands in
     earlier documents.  One that was empty before stays as it is.
     """
-    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, "doc_id", "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-    return joined.where(F.col("_gone").isNull() | F.col("text").rlike(r"\S")).select(*docs.columns)
+    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("lines"))
+    lines, text = F.col("gone.lines"), F.col("docs.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains(lines, i)), "\n")
+    columns = [F.when(lines.isNull(), text).otherwise(kept).alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns]
+    return (docs.alias("docs").join(gone.alias("gone"), F.col("docs.doc_id") == F.col("gone.doc_id"), "left")
+            .where(lines.isNull() | kept.rlike(r"\S")).select(*columns))

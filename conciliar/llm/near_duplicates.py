@@ -9,7 +9,7 @@ the full shingle sets.
 
 Nulls, empty texts and texts of white space have no shingles and are linked with
 nothing.  Extra columns are ignored.  Repeated ids count as one document per
-distinct text; documents with a null id are left out of the groups.
+distinct text; documents with a null id are linked with nothing and kept.
 """
 
 from __future__ import annotations
@@ -100,9 +100,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copied = (later.join(labelled, "node")
               .select("id", "n_shingles",
                       F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id")).alias("component")))
-    return (labelled.select(F.col("node").alias("id"), "n_shingles", "component").union(copied)
+    nameless = (texts.where("id is null").mapInArrow(_signatures(words, bands, rows), signed.schema)
+                .select(F.col("node").alias("id"), "n_shingles", F.col("node").alias("component")))
+    return (labelled.select(F.col("node").alias("id"), "n_shingles", "component").union(copied).union(nameless)
             .select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"),
-                    (F.col("id") == F.col("component")).alias("kept")))
+                    F.col("id").eqNullSafe(F.col("component")).alias("kept")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -1,7 +1,7 @@
 """Remove passages that already stand in an earlier document or earlier in the same one.
 
-A passage is a run of at least two sentences and ``LEAST_WORDS`` words, or one sentence
-of ``LONE_WORDS``.  A window slides over the sentences of every text and hashes the shortest
+A passage is a run of at least two sentences and ``LEAST_WORDS`` words, of ``ENOUGH_SENTENCES``
+sentences of any length, or one sentence of ``LONE_WORDS`` words.  A window slides over the sentences of every text and hashes the shortest
 passage that starts at each sentence and the shortest that ends there.  Together they cover
 every sentence of any longer passage, and none reaches beyond it.  The hashes of all documents are joined;
 wherever a passage is not the first of its kind, by document id and place, its
@@ -9,7 +9,8 @@ sentences are removed.
 
 Sentences end at ``.``, ``!`` or ``?`` before white space, or at a line's end.  Case and
 spacing don't matter.  A text shorter than a run is one run by itself, so short
-copies are found too.  Null texts stay null; documents with a null id stay whole.
+copies are found too.  Null texts stay null; documents with a null id stay whole.  Repeated
+rows share their id and places, so they don't repeat each other.  Extra columns are left out.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from conciliar.llm.storage import stored
 
 LEAST_SENTENCES = 2
 LEAST_WORDS = 25
+#: Sentences that make a passage however short they are.
+ENOUGH_SENTENCES = 3
 #: Words that make a single sentence a passage.
 LONE_WORDS = 50
 
@@ -51,9 +54,9 @@ def sentence_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     place = np.arange(len(start))
     lone = last - start + 1 >= LONE_WORDS
     until = np.maximum(place + LEAST_SENTENCES - 1, np.searchsorted(last, start + LEAST_WORDS - 1))
-    until = np.where(lone, place, until)
+    until = np.where(lone, place, np.minimum(until, place + ENOUGH_SENTENCES - 1))
     since = np.minimum(place - LEAST_SENTENCES + 1, np.searchsorted(start, last - LEAST_WORDS + 1, "right") - 1)
-    since = np.where(lone, place, since)
+    since = np.where(lone, place, np.maximum(since, place - ENOUGH_SENTENCES + 1))
     opens = np.concatenate([[True], text[1:] != text[:-1]])
     final = of_text[text]
     onward = (until <= final) | opens

@@ -6,7 +6,8 @@ cell all similarities are computed exactly, in blocks.  Only counts and one link
 per vector leave a block, so a dense group costs no row per pair.
 
 Vectors that are null, zero or hold a null or non-finite component, and those
-without a label, are linked with nothing.
+without a label or id, are linked with nothing.  Repeated rows are vectors of their own that
+link with each other; groups are told by ``vec_id``.  Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def _compare(threshold: float):
         parts = [group[group.chunk == c] for c in (left, right)]
         unit = [np.stack(p.embedding).astype(float) if len(p) else None for p in parts]
         if unit[0] is None or unit[1] is None:
-            return pd.DataFrame({"vec_id": [], "n": [], "root": []})
+            return pd.DataFrame({"vec_id": [], "n": [], "root": [], "row": []})
         unit = [u / np.abs(u).max(1, keepdims=True) for u in unit]
         unit = [u / np.linalg.norm(u, axis=1, keepdims=True) for u in unit]
         link = unit[0] @ unit[1].T >= threshold
@@ -76,7 +77,10 @@ def _compare(threshold: float):
                 break
         sides = (0,) if left == right else (0, 1)
         out = [pd.DataFrame({"vec_id": ids[i], "n": (link, link.T)[i].sum(1), "root": root[i]}) for i in sides]
-        return pd.concat(out).query("n > 0")
+        # Equal rows always share a block and have equal counts; one of them speaks for all.
+        rows = [group.row.to_numpy()[group.chunk == c] for c in (left, right)]
+        out = pd.concat([part.assign(row=rows[i]) for i, part in zip(sides, out)])
+        return out.query("n > 0").drop_duplicates(["vec_id", "row"])
     return run
 
 
@@ -85,7 +89,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     fine = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = (F.col("label").isNotNull() & F.col("embedding").isNotNull() & F.forall("embedding", fine)
               & F.exists("embedding", lambda x: x != 0))
-    ready = vectors.where(usable & F.col("vec_id").isNotNull()).select("vec_id", "label", "embedding")
+    row = F.xxhash64("label", "embedding")
+    ready = vectors.where(usable & F.col("vec_id").isNotNull()).select("vec_id", "label", "embedding", row.alias("row"))
     planes, tables = _plan(ready.count(), threshold)
     coded = stored(ready.withColumn("codes", _codes(planes, tables)("embedding")), "coded-vectors")
     cells = coded.select("*", F.posexplode("codes").alias("table", "cell")).withColumn("size", F.size("embedding"))
@@ -94,11 +99,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     chunked = cells.join(chunks, key).withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int"))
     blocks = (chunked.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
               .withColumn("left", F.least("chunk", "with")).withColumn("right", F.greatest("chunk", "with")))
-    met = stored(blocks.select(*key, "left", "right", "chunk", "vec_id", "embedding", "codes")
-                 .groupBy(*key, "left", "right").applyInPandas(_compare(threshold), "vec_id long, n long, root long"), "vector-links")
-    counts = met.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    met = stored(blocks.select(*key, "left", "right", "chunk", "vec_id", "row", "embedding", "codes")
+                 .groupBy(*key, "left", "right").applyInPandas(_compare(threshold), "vec_id long, n long, root long, row long"), "vector-links")
+    counts = met.groupBy("vec_id", "row").agg(F.sum("n").alias("n_links"))
     groups = components(met.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
+    return (vectors.select("vec_id", row.alias("row")).join(counts, ["vec_id", "row"], "left")
             .join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -10,7 +10,7 @@ import pytest
 from conciliar.llm import linking
 from conciliar.llm.line_duplicates import drop_repeated_lines, line_counts
 from conciliar.llm.linking import components, parity_sketch
-from conciliar.llm.near_duplicates import near_duplicates
+from conciliar.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from conciliar.llm.repeated_bytes import drop_repeated_bytes
 from conciliar.llm.repeated_passages import drop_repeated_passages
 from conciliar.llm.vector_duplicates import near_vectors
@@ -176,6 +176,15 @@ def test_repeated_passages_go_whole(spark):
         assert got == {1: passage.split(), 2: [], 3: " ".join(around[:2]).split(), 4: " ".join(around[2:]).split()}, sizes
 
 
+def test_short_sentences_in_longer_texts_are_a_passage(spark):
+    # Invented sentences; 16 words are shared.
+    shared = "He came home late. Nobody was there. The lamp was still on. He sat down again."
+    rows = [(1, f"Something of its own. {shared} And one ending."), (2, f"Quite another start! {shared} Yet another end."), (2, None),
+            (3, "He came home late. Nobody was there. But this goes on in a new way.")]
+    got = sorted((r.doc_id, (r.text or "").split()) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, rows[0][1].split()), (2, []), (2, "Quite another start! Yet another end.".split()), (3, rows[3][1].split())]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((40, 16))
@@ -197,6 +206,31 @@ def test_near_vectors(spark):
     assert got[3].component_id == 0
 
 
+def test_repeated_vectors_count_once_each(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [0.0, 1.0], 1), (3, [1.0, 0.0], 1), (None, [1.0, 0.0], 1)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label int, row string")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in near_vectors(df).collect())
+    assert got == [(0, 0, None), (1, 3, 1), (1, 3, 1), (2, 3, 1), (3, 0, 1), (3, 3, 1)]
+    assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_documents_without_id_stay_apart(spark):
+    rows = [(None, "one two three"), (None, "one two three"), (1, "one two three"), (2, "One two three"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, words=2).collect()]
+    assert sorted(got, key=str) == sorted([(None, 2, None, True)] * 2 + [(None, 0, None, True), (1, 2, 1, True), (2, 2, 1, False)], key=str)
+    assert drop_near_duplicates(docs).count() == 4
+
+
+def test_lines_of_documents_with_odd_columns(spark):
+    rows = [(1, "same line here\nown", "a"), (2, "other\nsame line here", "b"), (2, "other\nsame line here", "b"), (None, "same line here", "c")]
+    for name in ("_gone", "lines", "gone", "a.b"):
+        docs = spark.createDataFrame(rows, f"doc_id long, text string, `{name}` string")
+        got = drop_repeated_lines(docs)
+        assert got.columns == docs.columns
+        assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], (2, "other", "b"), (2, "other", "b"), rows[3]], key=str)
+
+
 def test_components_of_random_and_long_graphs(spark):
     chance = random.Random(5)
     for links in ([(chance.randrange(200), chance.randrange(200)) for _ in range(150)], [(i, i + 1) for i in range(40)]):

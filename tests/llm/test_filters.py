@@ -40,6 +40,18 @@ def test_leaks_survive_edits(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_they_are(spark):
+    rows = [(1, "It says: blue Whale, twice: blue whale."), (2, "a blue old whale"), (3, "x " * 50_000 + "one two three four"), (3, "four"),
+            (4, "the whale"), (4, "blue"), (None, "blue whale")]
+    docs = spark.createDataFrame([(*r, "n") for r in rows], "doc_id long, text string, item_id string")
+    items = [(7, "Blue whale!"), (8, "two three four"), (9, "one two three four"), (9, "blue whale"), (10, "..."), (11, " ".join("abcdefgh"))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted((r.doc_id or 0, r.item_id, r.begin, r.end, r.edits) for r in find_leaks(docs, benchmark).collect())
+    assert got == [(0, 7, 0, 10, 0), (0, 9, 0, 10, 0), (1, 7, 9, 19, 0), (1, 9, 9, 19, 0), (3, 8, 100_004, 100_018, 0), (3, 9, 100_000, 100_018, 0)]
+    kept = drop_leaks(docs, benchmark)
+    assert kept.columns == docs.columns and sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 4, 4]
+
+
 def test_mixture_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join("w" * rng.randint(1, 90)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]

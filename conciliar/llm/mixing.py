@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from conciliar.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+AFTER_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 BLOCK_WORDS = 2048
 LEAST_BLOCKS = 64
 CHUNK = 4096
@@ -33,11 +34,36 @@ GOLDEN_STEP = 2654435769
 
 @dataclass
 class Mixture:
-    """``documents``: words taken from each; ``schedule``: (slot, source, block, words) in training order."""
+    """``documents``: words taken from each; ``schedule``: (slot, source, block, words) in training order.
+
+    ``parts`` has the words from ``begin`` to ``end`` of a document's ``words`` that a slot takes.
+    """
 
     documents: DataFrame
     schedule: DataFrame
     sources: DataFrame
+    parts: DataFrame
+
+    def texts(self, docs: DataFrame) -> DataFrame:
+        """(slot, part, doc_id, source, words, text) in training order; ``docs`` are those that were mixed.
+
+        A slot's text is that of its parts in turn.  A document taken whole keeps its text as it
+        is, and where slots cut it, its parts joined give it back.
+        """
+        taken = self.parts.groupBy("row", "doc_id", "source", "start", "size").agg(
+            F.collect_list(F.struct("slot", "part", "begin", "end")).alias("takes"))
+        held = docs.select(_row().alias("row"), "text").dropDuplicates(["row"])
+        word = F.split("text", AFTER_WORD)  # each with the white space before it, the last also with what follows
+        length = F.when(F.col("take.end") == F.col("size"), F.size("split")).otherwise(F.col("take.end") - F.col("take.begin"))
+        part = F.array_join(F.slice("split", (F.col("take.begin") + 1).cast("int"), length.cast("int")), "")
+        return (taken.join(held, "row").withColumn("split", word).withColumn("take", F.explode("takes"))
+                .select("take.slot", "take.part", "doc_id", "source", (F.col("take.end") - F.col("take.begin")).alias("words"), part.alias("text"))
+                .orderBy("slot", "part"))
+
+
+def _row() -> Column:
+    """What tells a document's id and text from all others."""
+    return F.struct(F.xxhash64("doc_id", "text"), F.xxhash64("text", "doc_id"))
 
 
 def cycling_weights(sources: DataFrame, weights: list[float]) -> DataFrame:
@@ -111,7 +137,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most_
     counted), one row per input row.
     """
     sized = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                               .cast("long").alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("place")), "sizes")
+                               .cast("long").alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("place"), _row().alias("row")), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     same = F.col("w.source").eqNullSafe(F.col("s.source"))
     weighted = sizes.alias("s").join(cycling_weights(sizes, weights).alias("w"), same).select("s.source", "source_size", "weight")
@@ -129,14 +155,14 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most_
 
     laid = (sized.alias("d").join(sources.select("source", "source_no", "block_words").alias("s"),
                                   F.col("d.source").eqNullSafe(F.col("s.source")))
-            .where("size > 0").select("doc_id", "size", "place", "source_no", "block_words",
+            .where("size > 0").select("doc_id", "row", "size", "place", "source_no", "block_words",
                                       F.pmod("place", F.lit(buckets)).alias("bucket")))
     filled = laid.groupBy("source_no", "bucket").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     filled = filled.select("source_no", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("source_no", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source_no", "bucket").orderBy("place", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
     lines = (laid.withColumn("end", F.sum("size").over(inside)).join(filled, ["source_no", "bucket"])
-             .select("doc_id", "size", "source_no", "block_words", (F.col("before") + F.col("end")).alias("end"))
+             .select("doc_id", "row", "size", "source_no", "block_words", (F.col("before") + F.col("end")).alias("end"))
              .withColumn("start", F.col("end") - F.col("size")))
     parts = lines.withColumn("block", F.explode(F.sequence(_whole("start", "block_words"),
                                                            _whole(F.col("end") - 1, "block_words"))))
@@ -158,4 +184,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most_
              .select("doc_id", F.col("source_no"), F.lit(0).cast("long").alias("start"), "size", F.lit(0).cast("long").alias("taken")))
     documents = (by_doc.unionByName(empty).join(sources.select("source_no", "source_size", "target"), "source_no")
                  .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
-    return Mixture(documents, schedule.drop("source_no"), sources.select("source", "source_size", "weight", "target"))
+    until = F.least("end", at + F.col("words"))
+    drawn_parts = (parts.join(schedule, ["source_no", "block"]).where(until > begin)
+                   .select("row", "doc_id", "source", "start", "size", "slot", (begin - at).alias("part"),
+                           (begin - F.col("start")).alias("begin"), (until - F.col("start")).alias("end")))
+    return Mixture(documents, schedule.drop("source_no"), sources.select("source", "source_size", "weight", "target"), drawn_parts)

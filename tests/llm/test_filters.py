@@ -85,6 +85,29 @@ def test_mixture_meets_its_targets(spark):
     assert mix_sources(docs.limit(0), [3, 1, 2]).documents.count() == 0
 
 
+def test_mixture_gives_texts_in_training_order(spark):
+    rng = random.Random(3)
+    gap = lambda: rng.choice([" ", "\n", " \t "])
+    rows = [(i, gap().join(f"w{i}é{k}" for k in range(rng.randint(1, 40))) + rng.choice(["", gap()]), rng.choice("ab"), "x") for i in range(80)]
+    rows += [(80, gap() + " ".join(f"long{k}" for k in range(5000)), "a", "x"), (None, "no id", None, "x"), (81, None, "b", "x"), (82, " ", "b", "x")]
+    rows += [rows[3]] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot string").repartition(4)
+    mixture = mix_sources(docs, [1, 1], share=1.0, most_repeats=1.0, block_words=64)  # every word once
+    got = mixture.texts(docs).collect()
+    order = [(r.slot, r.part) for r in got]
+    assert order == sorted(set(order)) and all(r.words == len(r.text.split()) for r in got)
+    words = defaultdict(int)
+    for r in got:
+        words[r.slot] += r.words
+    assert words == {r.slot: r.words for r in mixture.schedule.collect()}
+    # Slots follow the schedule, so a document's parts are told by their first words.
+    long = sorted((r.text for r in got if r.doc_id == 80), key=lambda t: int(t.split()[0][4:]))
+    assert "".join(long) == rows[80][1]
+    assert sorted(w for r in got for w in r.text.split()) == sorted(w for r in rows for w in (r[1] or "").split())
+    assert {r.text for r in got if r.doc_id == 0 and r.words == len(rows[0][1].split())} <= {rows[0][1]}
+    assert mix_sources(docs.limit(0), [1]).texts(docs).count() == 0
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://A.org/x/1", "https://b.a.org/x/2?q", "http://z.org/", "http://z.org", None, "no scheme", "http://s.com/bad/1#t"]
     rows = list(enumerate(urls))

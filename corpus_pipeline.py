@@ -2,7 +2,12 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; its result is
 written as Parquet and read again as the next stage's documents.  ``folder`` holds
-the tables ``documents``, ``labels`` and ``benchmark``.
+the tables ``documents``, ``labels`` and ``benchmark``.  The last stage gives the texts to train on:
+(slot, part, doc_id, source, words, text), in order of slot and part.
+
+All stages take null values in any column, repeated rows, empty tables and texts of any
+length.  Documents with a null id or an empty text pass all filters; extra columns stay until
+the last stage.
 """
 
 from __future__ import annotations
@@ -35,7 +40,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return mix_sources(docs, SOURCE_WEIGHTS).documents
+    return mix_sources(docs, SOURCE_WEIGHTS).texts(docs)
 
 
 STAGES = [

@@ -1,13 +1,15 @@
 """Filters, surrogates and mixing on small made-up rows, odd ones included."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from conciliar.llm.decontamination import best_alignment, drop_leaks, find_leaks
 from conciliar.llm.mixing import mix_sources
-from conciliar.llm.surrogates import replace_personal_data
+from conciliar.llm.surrogates import assign_surrogates, replace_personal_data
 from conciliar.llm.toxicity import character_model, drop_toxic, fit, held_out, restore, score
 from conciliar.llm.url_templates import judge_urls
 
@@ -137,6 +139,32 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert got[5].n_replaced == 2 and "4111 1111" not in got[5].text and "97.51.17.173" not in got[5].text
 
 
+def test_names_stay_with_their_people(spark):
+    # Invented people and numbers.
+    rows = [(1, "Mrs Anna Smith, Mrs. Anna Smith and Mrs Smith; Dr Paul Smith"), (2, "Ring 0171 555 0123 or 0171-555-0123, not 2017 100 200."),
+            (2, "Г-жа Анна Петрова"), (3, None), (None, "Mr Smith"), (None, "Mr Smith")]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, shown string")
+    got = replace_personal_data(docs, "k")
+    assert got.columns == [*docs.columns, "n_replaced"]
+    got = got.collect()
+    text = {(r.doc_id, r.n_replaced): r.text for r in got}
+    one, two, three, other = re.split(", | and |; ", text[1, 4])
+    surname = three.split()[1]
+    assert one.split()[0] == "Mrs" and two == one.replace("Mrs", "Mrs.") and one.split()[2] == surname != "Smith" and one.split()[1] != "Anna"
+    assert other.split()[0] == "Dr" and other.split()[2] == surname and other.split()[1] != one.split()[1]
+    numbers = re.fullmatch(r"Ring (0\d{3} \d{3} \d{4}) or (0\d{3}-\d{3}-\d{4}), not 2017 100 200\.", text[2, 2])
+    assert numbers[1] == numbers[2].replace("-", " ") != "0171 555 0123"
+    assert re.fullmatch(r"Г-жа \p{Cyrillic}+ \p{Cyrillic}+".replace(r"\p{Cyrillic}", "[а-яА-Я]"), text[2, 1]) and "Анна" not in text[2, 1]
+    assert text[3, 0] is None and [r.text for r in got if r.doc_id is None] == [f"Mr {surname}"] * 2
+    assert replace_personal_data(docs.limit(0), "k").count() == 0
+
+
+def test_surrogates_end_when_numbers_run_out(spark):
+    every = spark.range(100, 200).select(F.lit("number").alias("kind"), F.col("id").cast("string").alias("identity"))
+    got = assign_surrogates(every, "k").collect()
+    assert len({r.identity for r in got}) == len({r.surrogate for r in got}) == 100 and all(r.identity != r.surrogate for r in got)
+
+
 def test_toxicity_sees_through_disguise(spark):
     # Invented sentences with mild insults.
     rng = random.Random(4)

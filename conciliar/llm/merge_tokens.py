@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,7 +33,7 @@ BLANK = "▁"
 APART = "\ue000"
 #: Stands for the end of a text; no part is empty.
 END = ""
-#: Merged parts that a task remembers before it starts anew, and the longest of them.
+#: Merged parts that a worker remembers before it starts anew, and the longest of them.
 REMEMBERED = 500_000
 SHORT = 40
 
@@ -150,10 +151,15 @@ class Merger(dict):
                                         for s in symbols if s))
 
 
+@lru_cache(maxsize=1)
+def merger_of(model: bytes) -> Merger:
+    """One merger for all tasks that a worker process runs, so that later tasks find most parts merged."""
+    return Merger(sentencepiece.SentencePieceProcessor(model_proto=model))
+
+
 def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        merger = Merger(library)
+        merger = merger_of(model)
         for batch in batches:
             for start, texts in pieces(batch.column(1)):
                 ids, ends, agrees = merger.encode([t.decode() for t in texts])
@@ -165,7 +171,7 @@ def _encode(model: bytes):
 
 def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        library = merger_of(model).library
         for batch in batches:
             columns = {name: batch.column(name) for name in batch.schema.names}
             decoded = [library.decode(i.values.to_numpy().tolist()) if i.is_valid else "" for i in batch.column("ids")]

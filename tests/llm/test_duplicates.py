@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from conciliar.llm import linking
+from conciliar.llm import linking, repeated_bytes
 from conciliar.llm.line_duplicates import drop_repeated_lines, line_counts
 from conciliar.llm.linking import components, parity_sketch
 from conciliar.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -154,6 +154,23 @@ def test_repeated_bytes(docs, texts, nothing):
     assert drop_repeated_bytes(nothing).count() == 0
 
 
+def test_common_phrases_are_not_taken_apart_into_strings(spark, monkeypatch):
+    # Made-up texts that share a phrase of 25 bytes and nothing more.
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(200))
+    docs = spark.createDataFrame([(i, f"{noise()} as everybody knows today {noise()}") for i in range(60)], "doc_id long, text string")
+    rows, write = {}, repeated_bytes.stored
+
+    def counted(df, name):
+        out = write(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(repeated_bytes, "stored", counted)
+    assert all(r.n_removed == 0 for r in drop_repeated_bytes(docs).collect())
+    assert rows["repeated-runs"] > 0 and rows["strings"] == 0
+
+
 def test_repeated_passages(spark, nothing):
     # Invented sentences; the passage stands in three documents and twice in the last.
     passage = "The old mill by the river has stood empty since spring. Nobody in the village knows who will buy it, or when, or for what."

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from conciliar.llm import linking, repeated_bytes
+from conciliar.llm import linking, near_duplicates as near, repeated_bytes, storage
 from conciliar.llm.line_duplicates import drop_repeated_lines, line_counts
 from conciliar.llm.linking import components, parity_sketch
 from conciliar.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -80,6 +80,27 @@ def test_near_duplicates(docs, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_texts_are_not_shuffled_for_short_lists_of_ids(spark, docs, monkeypatch):
+    plans, write = {}, near.stored
+
+    def planned(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(near, "stored", planned)
+    # As if tables were too large to be sent to executors by themselves.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        short = sorted(map(tuple, near_duplicates(docs, words=2).collect()))
+        assert "hashpartitioning" not in plans["signatures"]
+        monkeypatch.setattr(storage, "LISTED", 0)
+        assert sorted(map(tuple, near_duplicates(docs, words=2).collect())) == short
+        assert "hashpartitioning" in plans["signatures"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     """Made-up near copies that share buckets but are not all similar to each other."""
     monkeypatch.setattr(linking, "CHUNK", 4)

@@ -1,6 +1,7 @@
 """Duplicate operators against brute force on small rows with nulls, copies and ties."""
 
 import hashlib
+import os
 import random
 import re
 
@@ -14,6 +15,7 @@ from conciliar.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from conciliar.llm.repeated_bytes import drop_repeated_bytes
 from conciliar.llm.repeated_passages import drop_repeated_passages
 from conciliar.llm.vector_duplicates import near_vectors
+from conciliar.session import checkpoint_dir
 
 
 class Groups:
@@ -101,6 +103,14 @@ def test_texts_are_not_shuffled_for_short_lists_of_ids(spark, docs, monkeypatch)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_tables_for_comparing_texts_are_removed(spark, docs):
+    scratch = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(scratch))
+    drop_near_duplicates(drop_repeated_lines(docs)).collect()
+    left = {name.rpartition("-")[0] for name in set(os.listdir(scratch)) - before}
+    assert "line-groups" in left and not left & {"stars", "compared-nodes", "compared-texts", "line-signatures"}
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     """Made-up near copies that share buckets but are not all similar to each other."""
     monkeypatch.setattr(linking, "CHUNK", 4)

@@ -6,10 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conciliar.llm import linking, near_duplicates as near, repeated_bytes, storage
-from conciliar.llm.line_duplicates import drop_repeated_lines, line_counts
+from conciliar.llm.line_duplicates import drop_repeated_lines, line_counts, line_keys, shared_buckets
 from conciliar.llm.linking import components, parity_sketch
 from conciliar.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from conciliar.llm.repeated_bytes import drop_repeated_bytes
@@ -169,6 +170,24 @@ def test_short_lines_with_one_typo_are_linked(spark):
         assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 1, 3: 0}
 
 
+def test_lines_that_share_only_syllables_seldom_meet():
+    # Made-up lines of common syllables; their similarity is about 0.1.
+    rng = random.Random(7)
+    syllables = ["".join(rng.choice("abcdefghij") for _ in range(3)) for _ in range(25)]
+    lines = ["".join(rng.choice(syllables) for _ in range(150)).encode() for _ in range(1000)]
+    pairs = sum(n * (n - 1) // 2 for n in np.unique(line_keys(lines), return_counts=True)[1])
+    assert pairs < 1000 * 999 / 2 / 2000
+
+
+def test_buckets_of_one_line_are_left_out_wherever_batches_end():
+    rows = [(1, 5), (2, 3), (2, 3), (3, 1), (3, 2), (3, 2), (3, 4), (4, 1), (5, 7), (5, 8), (6, 6), (6, 6)]
+    for size in range(1, len(rows) + 1):
+        batches = [pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows[i:i + size])], ["key", "node"])
+                   for i in range(0, len(rows), size)]
+        got = [tuple(r.values()) for b in shared_buckets(iter([batches[0][:0], *batches])) for r in b.to_pylist()]
+        assert sorted(got) == [(3, 1), (3, 2), (3, 4), (5, 7), (5, 8)]
+
+
 def test_repeated_bytes(docs, texts, nothing):
     seen, want = {}, {}
     for i, t in sorted(texts.items()):

@@ -180,12 +180,12 @@ def test_lines_that_share_only_syllables_seldom_meet():
 
 
 def test_buckets_of_one_line_are_left_out_wherever_batches_end():
-    rows = [(1, 5), (2, 3), (2, 3), (3, 1), (3, 2), (3, 2), (3, 4), (4, 1), (5, 7), (5, 8), (6, 6), (6, 6)]
+    rows = [(1, 5), (2, 3), (2, 3), (3, 1), (3, 2), (3, 2), (3, 4), (4, 1), (5, 8), (5, 7), (5, 8), (6, 6), (6, 6)]
     for size in range(1, len(rows) + 1):
         batches = [pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows[i:i + size])], ["key", "node"])
                    for i in range(0, len(rows), size)]
         got = [tuple(r.values()) for b in shared_buckets(iter([batches[0][:0], *batches])) for r in b.to_pylist()]
-        assert sorted(got) == [(3, 1), (3, 2), (3, 4), (5, 7), (5, 8)]
+        assert sorted(got) == [(3, 1), (3, 2), (3, 4), (5, 7), (5, 8), (5, 8)]
 
 
 def test_repeated_bytes(docs, texts, nothing):

@@ -310,6 +310,21 @@ def test_components_of_random_and_long_graphs(spark):
         assert sorted(map(tuple, found)) == sorted(expected.items())
 
 
+def test_steps_over_few_links_write_one_file_each(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    tables = lambda: {d: sum(f.startswith("part-") for f in files) for d, _, files in os.walk(folder) if "rdd-" in d}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before, merged = tables(), spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # else Spark merges partitions this small by itself
+    try:
+        components(links)
+    finally:
+        spark.conf.set(setting, merged)
+    files = sorted(n for d, n in tables().items() if d not in before)
+    assert len(files) > 3 and set(files[:-1]) == {1}  # the number of links is known once the first table is written
+
+
 def test_sketches_never_differ_in_more_bits_than_sets():
     chance = np.random.default_rng(5)
     for size in (1, 50, 3000):
